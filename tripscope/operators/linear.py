@@ -33,25 +33,37 @@ def model_rows(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES,
     return df.filter(complete_cases([*features, label]))
 
 
-def _solve(cov: list[list[Column]], rhs: list[Column], scale: Column) -> list[Column]:
-    """Solve ``cov w = rhs`` symbolically; NULL entries when a pivot is (near) zero."""
-    k = len(rhs)
-    a = [row[:] + [rhs[i]] for i, row in enumerate(cov)]
-    tol = F.lit(SINGULAR_TOLERANCE) * scale
+def _solve(moments: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
+    """Solve ``C w = r`` per row of ``moments`` (entries ``c_i_j`` for i <= j, and ``r_i``),
+    appending ``w_0 .. w_{k-1}``; NULL when a pivot is (near) zero.
+
+    Each elimination step is its own projection over named columns, so no expression grows
+    with k (Spark does not collapse projections that would duplicate arithmetic).
+    """
+    def c(i: int, j: int) -> Column:
+        return F.col(f"c_{min(i, j)}_{max(i, j)}")
+
+    scale = F.greatest(*[F.abs(c(i, i)) for i in range(k)]) if k > 1 else F.abs(c(0, 0))
+    cols = {f"a_{i}_{j}": c(i, j) for i in range(k) for j in range(k)}
+    cols.update({f"a_{i}_{k}": F.col(f"r_{i}") for i in range(k)})
+    cols["_tol"] = F.lit(SINGULAR_TOLERANCE) * scale
+    df = moments.select(*keep, *[e.alias(n) for n, e in cols.items()])
+    names = [f"a_{i}_{j}" for i in range(k) for j in range(k + 1)]
     for p in range(k):
-        pivot = a[p][p]
-        pivot = F.when(F.abs(pivot) > tol, pivot)
+        pivot = F.when(F.abs(F.col(f"a_{p}_{p}")) > F.col("_tol"), F.col(f"a_{p}_{p}"))
+        step = {n: F.col(n) for n in names}
+        step[f"a_{p}_{p}"] = pivot
         for r in range(p + 1, k):
-            factor = a[r][p] / pivot
-            a[r] = [a[r][j] - factor * a[p][j] if j > p else a[r][j] for j in range(k + 1)]
-        a[p][p] = pivot
-    w: list[Column] = [F.lit(None)] * k
+            factor = F.col(f"a_{r}_{p}") / pivot
+            for j in range(p + 1, k + 1):
+                step[f"a_{r}_{j}"] = F.col(f"a_{r}_{j}") - factor * F.col(f"a_{p}_{j}")
+        df = df.select(*keep, "_tol", *[e.alias(n) for n, e in step.items()])
     for p in reversed(range(k)):
-        acc = a[p][k]
+        acc = F.col(f"a_{p}_{k}")
         for j in range(p + 1, k):
-            acc = acc - a[p][j] * w[j]
-        w[p] = acc / a[p][p]
-    return w
+            acc = acc - F.col(f"a_{p}_{j}") * F.col(f"w_{j}")
+        df = df.withColumn(f"w_{p}", acc / F.col(f"a_{p}_{p}"))
+    return df
 
 
 def fit_least_squares(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES,
@@ -71,18 +83,14 @@ def fit_least_squares(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES,
     exprs += [F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i in range(k) for j in range(i, k)]
     exprs += [F.covar_pop(x[i], y).alias(f"r_{i}") for i in range(k)]
     moments = df.groupBy(*by).agg(*exprs) if by else df.agg(*exprs)
-
-    def c(i: int, j: int) -> Column:
-        return F.col(f"c_{min(i, j)}_{max(i, j)}")
-
-    scale = F.greatest(*[F.abs(c(i, i)) for i in range(k)]) if k > 1 else F.abs(c(0, 0))
-    w = _solve([[c(i, j) for j in range(k)] for i in range(k)], [F.col(f"r_{i}") for i in range(k)], scale)
+    keep = [*by, "n_rows", "m_y", *[f"m_{i}" for i in range(k)]]
+    solved = _solve(moments, k, keep)
     b0 = F.col("m_y")
     for i in range(k):
-        b0 = b0 - w[i] * F.col(f"m_{i}")
-    terms = [F.struct(F.lit(f).alias("term"), w[i].alias("coefficient")) for i, f in enumerate(features)]
+        b0 = b0 - F.col(f"w_{i}") * F.col(f"m_{i}")
+    terms = [F.struct(F.lit(f).alias("term"), F.col(f"w_{i}").alias("coefficient")) for i, f in enumerate(features)]
     terms.append(F.struct(F.lit(intercept_name).alias("term"), b0.alias("coefficient")))
-    return moments.select(*by, "n_rows", F.inline(F.array(*terms)))
+    return solved.select(*by, "n_rows", F.inline(F.array(*terms)))
 
 
 @dataclass(frozen=True)
