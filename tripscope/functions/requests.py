@@ -13,6 +13,9 @@ REQUEST_RANGES = {"hour": (0, 23), "day_of_week": (0, 6), "pickup_cluster": (0,
 # Text of a decimal number, as a JSON number or inside a JSON string.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+# How the JSON reader spells a number too large for a double: a number, but not finite.
+OVERFLOW_PATTERN = r'^"-?Infinity"$'
+
 
 def extract_payload(df: DataFrame, payload: str = "payload", keys=DEMAND_FEATURES) -> DataFrame:
     """Append ``_json_ok`` (payload is a JSON object) and one raw text column ``_raw_<key>``
@@ -31,8 +34,8 @@ def request_status(keys=DEMAND_FEATURES) -> Column:
     out_of_range = F.lit(False)
     for k, r in raws.items():
         missing = missing | r.isNull()
-        bad_type = bad_type | ~r.rlike(DECIMAL_PATTERN)
-        v = r.try_cast("double")
+        bad_type = bad_type | ~(r.rlike(DECIMAL_PATTERN) | r.rlike(OVERFLOW_PATTERN))
+        v = F.regexp_replace(r, '"', "").try_cast("double")
         if k in REQUEST_RANGES:
             lo, hi = REQUEST_RANGES[k]
             ok = (v == F.floor(v)) & (v >= lo) & (v <= hi)

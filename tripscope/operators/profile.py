@@ -186,7 +186,7 @@ def pearson(x: Column, y: Column) -> Column:
     """Population Pearson correlation as an aggregate; NULL when either side is constant.
     Clamped to [-1, 1] against rounding."""
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlations(df: DataFrame, pairs=(("fare_amount", "trip_distance"), ("tip_amount", "fare_amount")),
@@ -202,6 +202,9 @@ def correlations(df: DataFrame, pairs=(("fare_amount", "trip_distance"), ("tip_a
         cx, cy = F.col(x).cast("double"), F.col(y).cast("double")
         if nulls == "zero":
             cx, cy = F.coalesce(cx, F.lit(0.0)), F.coalesce(cy, F.lit(0.0))
+        else:
+            both = cx.isNotNull() & cy.isNotNull()
+            cx, cy = F.when(both, cx), F.when(both, cy)
         exprs[_key(f"p{i}", "corr")] = pearson(cx, cy)
         names.append(f"p{i}")
     wide = wide_agg(df, by, exprs)
