@@ -124,3 +124,31 @@ def row_lags(df: DataFrame, value: str, order_by: Sequence[str | Column], by: Se
 def full_row_order(df: DataFrame, first: str) -> list[str]:
     """``first`` then every other column in table order: a total order up to identical rows."""
     return [first] + [c for c in df.columns if c != first]
+
+
+def running_totals(df: DataFrame, weight: str, order_by: str, by: Sequence[str] = (),
+                   num_partitions: int | None = None, total: str = "_cum", group_total: str = "_n") -> DataFrame:
+    """Running sum of ``weight`` in ascending ``order_by`` within each group (``order_by``
+    unique within a group), plus the group's grand total.
+
+    Like :func:`dense_positions`, rows are range-partitioned on (group, order) and
+    checkpointed; a small table of per-partition sums gives each partition's starting offset,
+    and the running sum inside a partition is a window over (partition, group), so no task
+    holds a whole group however large it is.
+    """
+    spark = df.sparkSession
+    from tripscope.session import checkpoint_root
+
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in by], F.col(order_by))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sums = ranged.groupBy("_part", *by).agg(F.sum(weight).alias("_s"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", *by, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"),
+                          F.sum("_s").over(Window.partitionBy(*by)).alias(group_total))
+    inside = Window.partitionBy("_part", *by).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (join_small(ranged, offsets, on=["_part", *by])
+            .withColumn(total, F.col("_offset") + F.sum(weight).over(inside))
+            .drop("_part", "_offset"))

@@ -105,11 +105,12 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str] = PROFILE_COLUMNS,
     """Discrete percentiles: the smallest value v with at least ``prob * n`` values <= v.
 
     Values are first collapsed to (value, count) pairs with partial aggregation, so the
-    shuffle carries distinct values only; a running count over each group's sorted distinct
-    values then locates every percentile. Memory grows with distinct values per group, not
-    rows, and the sort spills to disk when it must.
+    shuffle carries distinct values only. Running counts over each group's sorted distinct
+    values come from range partitions with per-partition offsets
+    (:func:`tripscope.operators.lags.running_totals`), so no task holds a whole group, and a
+    percentile is then a plain ``min`` per (group, prob).
     """
-    from pyspark.sql import Window
+    from tripscope.operators.lags import running_totals
 
     cols = resolve_columns(df, cols)
     stacked = df.select(*by, F.inline(F.array(*[
@@ -117,10 +118,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str] = PROFILE_COLUMNS,
     counts = (stacked.filter(F.col("value").isNotNull())
               .groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("k")))
     group = [*by, "feature"]
-    w_run = Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*group)
-    ranked = counts.select(*group, "value", F.sum("k").over(w_run).alias("cum"),
-                           F.sum("k").over(w_all).alias("n"))
+    ranked = running_totals(counts, "k", "value", group, total="cum", group_total="n")
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
     # A percentile is answered by the smallest distinct value whose running count reaches
     # prob * n: a plain min() per (group, prob), aggregated partially before its shuffle.
