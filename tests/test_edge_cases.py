@@ -161,3 +161,33 @@ def test_regression_metrics_laws(spark):
     assert m["rmse"] == pytest.approx(math.sqrt(sum(x * x for x in e) / 3))
     const = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "total_amount double, prediction double")
     assert monitoring.regression_metrics(const).first()["r2"] is None
+
+
+def test_cast_double_gives_null_for_text(spark):
+    df = spark.createDataFrame([("x",), ("2.5",), (None,)], "trip_distance string")
+    got = [r[0] for r in cleaning.cast_double(df, ["trip_distance"]).collect()]
+    assert got == [None, 2.5, None]
+
+
+def test_separate_filters_compose_to_the_cleaning_rule(cases):
+    composed = cleaning.filter_caps(cleaning.filter_positive(cleaning.filter_bounding_box(cleaning.drop_missing(cases))))
+    assert sorted(r["id"] for r in composed.collect()) == [1, 2, 3]
+
+
+def test_select_columns_ignores_case(spark):
+    df = spark.createDataFrame([(1, 2.0)], "RatecodeID int, x double")
+    assert cleaning.select_columns(df, ["ratecodeid"]).columns == ["RatecodeID"]
+    assert cleaning.select_numeric(df).columns == ["RatecodeID", "x"]
+
+
+def test_load_periods(spark, root):
+    import os
+
+    from tripscope.schemas import YELLOW_TRIPS
+    from tripscope.sources.tables import load_periods
+
+    path = os.path.join(root, "sf0.001", "yellow_trips.parquet")
+    df = load_periods(spark, {"a": path, "b": path}, nrows=5, schema=YELLOW_TRIPS)
+    assert df.count() == 10 and set(r[0] for r in df.select("period").distinct().collect()) == {"a", "b"}
+    with pytest.raises(KeyError):
+        load_periods(spark, {"a": path}, period="z")

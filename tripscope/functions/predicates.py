@@ -83,6 +83,15 @@ def rejection_reason(box: CityBox = CITY_BOX, caps: Caps = CAPS) -> Column:
             .otherwise("kept"))
 
 
+def zone_rejection_reason(caps: Caps = CAPS) -> Column:
+    """First cleaning rule a zone trip breaks, or ``kept``: missing, non_positive, over_cap."""
+    fare, dist = F.col("fare_amount"), F.col("trip_distance")
+    return (F.when(~(is_number(fare) & is_number(dist)), "missing")
+            .when((fare <= 0) | (dist <= 0), "non_positive")
+            .when((fare > caps.fare) | (dist > caps.distance), "over_cap")
+            .otherwise("kept"))
+
+
 def complete_cases(cols) -> Column:
     """All of ``cols`` present and not NaN."""
     cond = F.lit(True)

@@ -109,3 +109,14 @@ def quality_scorecard(df: DataFrame, caps: Caps = CAPS) -> DataFrame:
         weighted(~(dropoff > pickup)).alias("n_end_not_after_start"),
     ).select("file_month", "n_rows", (F.col("n_rows") - F.col("_n_distinct")).alias("n_repeated"),
              "n_outside_month", "n_removed", "n_no_passenger_count", "n_end_not_after_start"))
+
+
+def pickup_month_attribution(df: DataFrame, ts: str = "tpep_pickup_datetime", month: str = "file_month") -> DataFrame:
+    """Trips per delivery file and calendar month of pickup, with whether the pickup month
+    is earlier than (late delivery) or later than the file's month. A NULL pickup forms its
+    own group."""
+    pickup_month = F.date_format(F.col(ts), "yyyy-MM")
+    return (df.groupBy(month, pickup_month.alias("pickup_month"))
+            .agg(_n().alias("n_trips"))
+            .withColumns({"is_late": F.col("pickup_month") < F.col(month),
+                          "is_ahead": F.col("pickup_month") > F.col(month)}))

@@ -126,6 +126,13 @@ class LinearModel:
         return cls.from_table(spark.read.parquet(path), features)
 
 
+def assemble_features(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES, output: str = "features") -> DataFrame:
+    """Append the features as one ML vector column (for Spark ML estimators)."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="error").transform(df)
+
+
 def fit_linear_model(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES,
                      label: str = LINEAR_LABEL) -> LinearModel:
     """Fit one least-squares model on complete rows of ``df`` and bring its coefficients to

@@ -10,7 +10,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """DuckDB SQL stating what a query returns, from the ``<query>.sql`` files beside the
     query code. The SQL reads views named after the tables; tests run it over the same
     Parquet files and compare it with the Spark result."""

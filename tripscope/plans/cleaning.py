@@ -68,3 +68,18 @@ def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
 
     out = work_dir(spark, "quarantine")
     return quarantine(legacy_trips(spark, folder), f"{out}/cleaned", f"{out}/quarantine").counts
+
+
+def zone_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone trips per monthly file and first broken cleaning rule (missing, non_positive,
+    over_cap) or kept; the counts of a month sum to its rows."""
+    from tripscope.functions.predicates import zone_rejection_reason
+
+    tagged = yellow_trips(spark, folder).withColumn("reason", zone_rejection_reason())
+    return cleaning.rejection_counts(tagged)
+
+
+def late_trip_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone trips per delivery file and pickup month, flagging late and ahead-of-month rows,
+    so late deliveries can be counted in the month they belong to."""
+    return audits.pickup_month_attribution(yellow_trips(spark, folder))
