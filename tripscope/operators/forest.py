@@ -53,9 +53,9 @@ def load_model(path: str) -> PipelineModel:
     """Load a saved pipeline; a missing model raises :class:`ModelNotFound`."""
     try:
         return PipelineModel.load(path)
-    except Exception as exc:  # the JVM reports a missing path as a generic error
-        if "does not exist" in str(exc) or "Path does not exist" in str(exc) or "FileNotFound" in str(exc) \
-                or "PATH_NOT_FOUND" in str(exc):
+    except Exception as exc:
+        # A missing folder surfaces from the JVM as a generic error naming the path.
+        if any(mark in str(exc) for mark in ("does not exist", "FileNotFound", "PATH_NOT_FOUND")):
             raise ModelNotFound(f"no saved model at {path}") from exc
         raise
 

@@ -20,6 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                                   "jobs write models, exports and lineage cuts below it")
             root = tempfile.mkdtemp(prefix="tripscope-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
