@@ -174,6 +174,7 @@ def clean_and_profile(df: DataFrame, out_dir: str, months: Sequence[str] | None
     kept in memory and on disk while it is exported and summarised; the summaries are then
     checkpointed so they outlive that cache.
     """
+    # One row per month present: bounded by the calendar, not by the data.
     present = [r[0] for r in df.select("file_month").distinct().collect()]
     wanted = sorted(present) if months is None else list(months)
     skipped = [m for m in wanted if m not in present]
@@ -321,6 +322,7 @@ def ingest_months(df: DataFrame, table_path: str, months: Sequence[str] | None =
     chosen = df if months is None else df.filter(F.col("file_month").isin(*months))
     (chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_month").parquet(table_path))
+    # The months written: one row per month, bounded by the calendar.
     written = [r[0] for r in chosen.select("file_month").distinct().collect()] if months is None else list(months)
     table = df.sparkSession.read.schema(declared).parquet(table_path)
     return (table.filter(F.col("file_month").isin(*written)).groupBy("file_month")
