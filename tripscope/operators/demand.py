@@ -73,7 +73,12 @@ def hourly_demand_features(df: DataFrame, start: datetime, end: datetime,
     """
     spark = df.sparkSession
     grid = hour_grid(spark, start, end, n_clusters)
-    counts = hourly_counts(df, start, end)
+    # The counts are at most one row per grid cell; checkpointing them lets the grid join and
+    # the grid mean below share one scan of the trips.
+    from tripscope.session import checkpoint_root
+
+    checkpoint_root(spark)
+    counts = hourly_counts(df, start, end).checkpoint(eager=True)
     full = (grid.join(counts, on=["pickup_cluster", "hour_start"], how="left")
             .withColumn("n_trips", F.coalesce(F.col("n_trips"), F.lit(0)).cast("bigint")))
     w = Window.partitionBy("pickup_cluster").orderBy("hour_start")

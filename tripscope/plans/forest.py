@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripscope import jobs
 from tripscope.functions.requests import validate_requests
-from tripscope.operators import demand, forest, monitoring
+from tripscope.operators import demand, forest
 from tripscope.rules import DEMAND_FEATURES
 from tripscope.session import work_dir
 from tripscope.sources.tables import demand_requests, yellow_trips
@@ -76,13 +76,14 @@ def evaluate_demand_forest(spark: SparkSession, folder: str) -> DataFrame:
                   .filter(F.col("total_amount").isNotNull() & ~F.isnan("total_amount"))
                   .agg(F.avg("total_amount")).first()[0])
     test = _scoring_rows(spark, folder).filter(F.col("total_amount").isNotNull() & ~F.isnan("total_amount"))
-    scored = forest.predict_with(model, test)
-    metrics = monitoring.regression_metrics(scored, prediction="predicted_demand")
-    e0 = F.lit(train_mean).cast("double") - F.col("total_amount")
-    baseline = scored.agg(F.sqrt(F.avg(e0 * e0)).alias("baseline_rmse"))
-    m, b = metrics.first(), baseline.first()
-    return spark.createDataFrame([(m["n_rows"], m["rmse"], m["mae"], m["r2"], b["baseline_rmse"])],
-                                 "n_rows bigint, rmse double, mae double, r2 double, baseline_rmse double")
+    scored = forest.predict_with(model, test).withColumn("_mean_prediction", F.lit(train_mean).cast("double"))
+    # One aggregation gives the forest's error and the error of always predicting the mean.
+    e = F.col("predicted_demand") - F.col("total_amount")
+    e0 = F.col("_mean_prediction") - F.col("total_amount")
+    return scored.agg(F.count(F.lit(1)).alias("n_rows"), F.sqrt(F.avg(e * e)).alias("rmse"),
+                      F.avg(F.abs(e)).alias("mae"),
+                      (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop("total_amount"))).alias("r2"),
+                      F.sqrt(F.avg(e0 * e0)).alias("baseline_rmse"))
 
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
