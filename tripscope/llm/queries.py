@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import lines, near_duplicates, nearest, packing, quality, token_counts, urls
+from tripscope.llm import lines, near_duplicates, nearest, packing, passages, quality, segmentation, token_counts, toxicity, urls
 from tripscope.session import checkpoint_root
 
 URL_RULES = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"),
@@ -61,3 +61,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by four-word shingles and a similarity of 0.8."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), width=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that documents share with an earlier document."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labelled ones outside the held-out fifth."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled segmentations of every document, with the size of the text that decoding gives back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = segmentation.sample_segmentations(_table(spark, folder, "documents"), model)
+    return segmentation.decode_pieces(found, model).select(
+        "doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_probability",
+        "log_inclusion", F.length("decoded").cast("long").alias("n_chars"))
