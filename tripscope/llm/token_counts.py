@@ -1,8 +1,9 @@
 """Token counts of documents from word frequencies.
 
-Tokenizing a corpus only to count tokens repeats the same work for every occurrence of a word. Here
-each distinct word is tokenized once in the whole cluster; its number of tokens is joined to the
-word's frequencies in documents, and the products are summed. No token ids are kept.
+Tokenizing a corpus only to count tokens repeats the same work for every occurrence of a word. Here texts
+are taken in blocks: each distinct word of a block is tokenized once, its number of tokens is joined to the
+word's frequencies in the block's documents, and the products are summed. No token ids are kept, and no
+text leaves its task.
 """
 
 from __future__ import annotations
@@ -15,76 +16,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm.texts import rows_of, text_bytes
-from tripscope.llm.vocabulary import vocabulary, words_of
+from tripscope.llm.vocabulary import WordVocabulary, vocabulary, words_of
 
-#: Words of text handled at once, and words returned at once, which bound a task's memory.
+#: Words of text in a block, which bound a task's memory.
 BLOCK_WORDS = 2_000_000
-ROWS = 50_000
 
 
-def _postings(ids: list, texts: list[np.ndarray], words: list[bytes], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """For each word, the documents that hold it and how often; ``texts`` has word codes."""
-    documents = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    pairs, times = np.unique(np.concatenate(texts) * len(texts) + documents, return_counts=True)
-    of_word, document = np.divmod(pairs, len(texts))
-    bounds = np.searchsorted(of_word, np.arange(len(words) + 1))
-    all_ids = pa.array(ids, id_type)
-    for start in range(0, len(words), ROWS):
-        part = bounds[start:start + ROWS + 1]
-        rows = slice(part[0], part[-1])
-        offsets = pa.array(part - part[0], pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words[start:start + ROWS], pa.binary()),
-             pa.ListArray.from_arrays(offsets, all_ids.take(pa.array(document[rows]))),
-             pa.ListArray.from_arrays(offsets, pa.array(times[rows], pa.int32()))],
-            names=["word", "doc_ids", "times"])
+def block_counts(texts: list[np.ndarray], words: list[bytes], tokenizer: WordVocabulary) -> np.ndarray:
+    """The tokens of each text; ``texts`` hold places in ``words``, the distinct words of the block."""
+    tokens = np.fromiter((len(tokenizer.word(word)) // 4 for word in words), np.int64, len(words))
+    documents = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    pairs, times = np.unique(np.concatenate([*texts, np.empty(0, np.int64)]) * len(texts) + documents, return_counts=True)
+    word, document = np.divmod(pairs, max(len(texts), 1))
+    sums = np.zeros(len(texts), np.int64)
+    np.add.at(sums, document, tokens[word] * times)
+    return sums
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, texts, codes, size = [], [], {}, 0
-    id_type = pa.int64()
+def _counted(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    words = vocabulary(tokenizer)
     for batch in batches:
-        id_type = batch.schema.field("doc_id").type
-        for doc_id, data in rows_of(batch, "doc_id", "data"):
-            found = np.fromiter([codes.setdefault(w, len(codes)) for w in words_of(data)], np.int64)
-            if len(found):
-                ids.append(doc_id)
-                texts.append(found)
-                size += len(found)
+        texts, codes, size, counts, sizes = [], {}, 0, [], []
+        for (data,) in rows_of(batch, "data"):
+            texts.append(np.fromiter([codes.setdefault(w, len(codes)) for w in words_of(data)], np.int64))
+            sizes.append(len(data))
+            size += len(texts[-1])
             if size >= BLOCK_WORDS:
-                yield from _postings(ids, texts, list(codes), id_type)
-                ids, texts, codes, size = [], [], {}, 0
-    if texts:
-        yield from _postings(ids, texts, list(codes), id_type)
-
-
-def _word_lengths(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    ids = vocabulary(tokenizer).ids
-    for batch in batches:
-        words = batch.column(0)
-        lengths = [len(ids(word.as_py())) // 4 for word in words]
-        yield pa.RecordBatch.from_arrays([words, pa.array(lengths, pa.int64())], names=["word", "tokens"])
+                counts.append(block_counts(texts, list(codes), words))
+                texts, codes, size = [], {}, 0
+        counts.append(block_counts(texts, list(codes), words))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.concatenate(counts))],
+                                         names=["doc_id", "n_bytes", "n_tokens"])
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of each document, and whether it has more than ``limit`` tokens.
 
-    ``tokenizer`` is the file of a vocabulary that drops white space, readable by every executor.
-    NULL and empty texts have no tokens. Rows that share a doc_id, NULL included, count as parts of
-    one document: their bytes and tokens are summed.
+    ``tokenizer`` is the file of a vocabulary that drops white space, readable by every executor. NULL and
+    empty texts have no tokens. Each row gets its row, repeated rows and rows without a doc_id included.
     """
     kind = dict(documents.dtypes)["doc_id"]
-    texts = documents.select("doc_id", text_bytes().alias("data"))
-    frequencies = texts.mapInArrow(
-        _frequencies, f"word binary, doc_ids array<{kind}>, times array<int>").checkpoint()
-    lengths = frequencies.select("word").distinct().mapInArrow(
-        lambda batches: _word_lengths(batches, tokenizer), "word binary, tokens long")
-    tokens = (frequencies.join(lengths, "word")
-              .select("tokens", F.explode(F.arrays_zip("doc_ids", "times")).alias("found"))
-              .groupBy(F.col("found.doc_ids").alias("doc_id"))
-              .agg(F.sum(F.col("tokens") * F.col("found.times")).alias("n_tokens")))
-    sizes = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                             F.lit(0).cast("long").alias("n_tokens"))
-    parts = sizes.unionByName(tokens.withColumn("n_bytes", F.lit(0).cast("long")))
-    return (parts.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    return (documents.select("doc_id", text_bytes().alias("data"))
+            .mapInArrow(lambda batches: _counted(batches, tokenizer), f"doc_id {kind}, n_bytes long, n_tokens long")
             .withColumn("over_limit", F.col("n_tokens") > limit))
