@@ -9,6 +9,12 @@ from tripscope.functions.predicates import col_of
 from tripscope.rules import N_CLUSTERS, PEAK_HOURS
 
 
+def clock_hour(ts: str | Column) -> Column:
+    """Start of the clock hour of a time without zone, whatever the session's time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def pickup_hour(ts: str | Column = "tpep_pickup_datetime") -> Column:
     """Hour of day, 0 to 23."""
     return F.hour(col_of(ts)).cast("int")

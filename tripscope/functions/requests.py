@@ -17,12 +17,22 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 OVERFLOW_PATTERN = r'^"-?Infinity"$'
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    The JSON readers ignore text after the first value. Inside an array and inside an object, such
+    text breaks the one bracket or the other, and the strict reader also refuses single quotes."""
+    return (F.json_object_keys(text).isNotNull()
+            & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull())
+
+
 def extract_payload(df: DataFrame, payload: str = "payload", keys=DEMAND_FEATURES) -> DataFrame:
     """Append ``_json_ok`` (payload is a JSON object) and one raw text column ``_raw_<key>``
     per key, parsing each payload once. Keys match exactly, case included; a JSON null or an
     absent key gives NULL; numbers and strings give their text."""
     raw = F.json_tuple(F.col(payload), *keys).alias(*[f"_raw_{k}" for k in keys])
-    return df.select("*", F.json_object_keys(F.col(payload)).isNotNull().alias("_json_ok"), raw)
+    return df.select("*", is_json_object(F.col(payload)).alias("_json_ok"), raw)
 
 
 def request_status(keys=DEMAND_FEATURES) -> Column:

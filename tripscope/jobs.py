@@ -56,8 +56,9 @@ def quarantine(df: DataFrame, cleaned_path: str, quarantine_path: str) -> Quaran
     finally:
         tagged.unpersist()
     spark = df.sparkSession
-    cleaned = spark.read.parquet(cleaned_path).select("file_month", F.lit("kept").alias("reason"))
-    rejected = spark.read.parquet(quarantine_path).select("file_month", "reason")
+    # Declared schemas, since a table without rows has no file to take one from.
+    cleaned = spark.read.schema(df.schema).parquet(cleaned_path).select("file_month", F.lit("kept").alias("reason"))
+    rejected = spark.read.schema(tagged.schema).parquet(quarantine_path).select("file_month", "reason")
     counts = cleaning.rejection_counts(cleaned.unionByName(rejected))
     return QuarantineResult(cleaned_path, quarantine_path, counts)
 
@@ -193,6 +194,9 @@ def clean_and_profile(df: DataFrame, out_dir: str, months: Sequence[str] | None
             x = F.when(kept, F.col(c).cast("double"))
             exprs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
         wide = parsed.groupBy("file_month").agg(*exprs).checkpoint(eager=True)
+        # A month that keeps no row has no partition above to replace its earlier export with.
+        for row in wide.filter("n_kept = 0").select("file_month").collect():
+            write_csv(parsed.filter("false").drop("_kept", "file_month"), f"{out_dir}/csv/file_month={row.file_month}")
         prof = profile_months(parsed.filter(kept).drop("_kept")).as_long_table().checkpoint(eager=True)
     finally:
         parsed.unpersist()
@@ -223,7 +227,7 @@ def initial_training(df: DataFrame, baseline: str, model_path: str | None = None
     (saved when ``model_path`` is given)."""
     month = df.filter(F.col("file_month") == baseline)
     rows = model_rows(month, features, label)
-    stats = profile.numeric_stats(rows, [*features, label], by=())
+    stats = profile.numeric_stats(rows, [*features, label], by=()).checkpoint(eager=True)
     plan = plan_table(df.sparkSession, propose_plan(month, label, id_cols))
     coefficients = fit_least_squares(rows, features, label).select("term", "coefficient")
     model = LinearModel.from_table(coefficients, features)
@@ -251,7 +255,7 @@ def monitor_model(df: DataFrame, model: LinearModel, baseline: str, current: str
     metrics = monitoring.regression_metrics(predict(current_rows, model), label)
     drift = monitoring.feature_drift(rows, [*features, label], baseline, current, rule=DRIFT)
     report = monitoring.drift_report(drift)
-    stats = profile.numeric_stats(current_rows, [*features, label], by=())
+    stats = profile.numeric_stats(current_rows, [*features, label], by=()).checkpoint(eager=True)
     m = metrics.first()
     d = report.first()
     spark = df.sparkSession
@@ -323,7 +327,7 @@ def ingest_months(df: DataFrame, table_path: str, months: Sequence[str] | None =
     (chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_month").parquet(table_path))
     # The months written: one row per month, bounded by the calendar.
-    written = [r[0] for r in chosen.select("file_month").distinct().collect()] if months is None else list(months)
+    written = [r[0] for r in chosen.select("file_month").distinct().collect()]
     table = df.sparkSession.read.schema(declared).parquet(table_path)
     return (table.filter(F.col("file_month").isin(*written)).groupBy("file_month")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.min("tpep_pickup_datetime").alias("first_pickup"),

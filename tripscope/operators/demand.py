@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions.calendar import calendar_columns, day_of_week, is_peak_hour, pickup_cluster, pickup_hour
+from tripscope.functions.calendar import clock_hour, calendar_columns, day_of_week, is_peak_hour, pickup_cluster, pickup_hour
 from tripscope.functions.predicates import nan_to_null
 from tripscope.operators.lags import full_row_order, row_lags
 from tripscope.rules import N_CLUSTERS
@@ -60,7 +60,7 @@ def hourly_counts(df: DataFrame, start: datetime, end: datetime, ts: str = "tpep
     upper = ntz(end) + F.expr("INTERVAL 1 HOUR")
     return (df.filter((t >= ntz(start)) & (t < upper))
             .groupBy(pickup_cluster(zone).alias("pickup_cluster"),
-                     F.date_trunc("hour", t).cast("timestamp_ntz").alias("hour_start"))
+                     clock_hour(t).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_trips")))
 
 

@@ -36,8 +36,10 @@ def forest_pipeline(features: Sequence[str] = DEMAND_FEATURES, label: str = "tot
 
 def fit_forest(df: DataFrame, features: Sequence[str] = DEMAND_FEATURES, label: str = "total_amount",
                num_trees: int = 10, seed: int = 42, max_depth: int = 10,
-               num_partitions: int = 8) -> PipelineModel:
-    """Fit the forest on rows with a usable label (not NULL, not NaN)."""
+               num_partitions: int | None = None) -> PipelineModel:
+    """Fit the forest on rows with a usable label (not NULL, not NaN), in as many partitions as
+    the session shuffles into unless ``num_partitions`` says otherwise."""
+    num_partitions = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (df.select(*features, label).filter(is_number(label))
             .repartition(num_partitions, *features)
             .sortWithinPartitions(*features, label))

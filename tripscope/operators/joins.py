@@ -1,29 +1,15 @@
-"""Joining a small derived table onto a large one.
-
-A small side is broadcast only after its size is proven: up to ``max_rows + 1`` rows are
-fetched, and when they fit the join uses a broadcast of exactly those rows; otherwise the
-plan keeps the ordinary shuffle join. The tables this is used for (one row per month, per
-partition, per model term) are bounded by design, and the check guards that bound.
-"""
+"""Joining a small derived table onto a large one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``small`` as a broadcast relation when it has at most ``max_rows`` rows, else as is."""
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return small
-    spark = small.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, small.schema))
 
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``small`` onto ``large`` without moving ``large``.
 
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Join ``small`` onto ``large``, broadcasting it when its size is proven small."""
-    return large.join(bounded_broadcast(small, max_rows), on=on, how=how)
+    For tables whose size the calendar, a model or the number of partitions sets, never the data:
+    one row per month, per model term, or per month and shuffle partition.
+    """
+    return large.join(F.broadcast(small), on=on, how=how)

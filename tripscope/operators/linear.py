@@ -23,7 +23,7 @@ from tripscope.functions.predicates import complete_cases
 from tripscope.operators.joins import join_small
 from tripscope.rules import LINEAR_FEATURES, LINEAR_LABEL
 
-# Pivots smaller than this share of the largest variance count as zero (a singular system).
+# Pivots smaller than this share of their own feature's variance count as zero (a singular system).
 SINGULAR_TOLERANCE = 1e-12
 
 
@@ -43,21 +43,21 @@ def _solve(moments: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
     def c(i: int, j: int) -> Column:
         return F.col(f"c_{min(i, j)}_{max(i, j)}")
 
-    scale = F.greatest(*[F.abs(c(i, i)) for i in range(k)]) if k > 1 else F.abs(c(0, 0))
     cols = {f"a_{i}_{j}": c(i, j) for i in range(k) for j in range(k)}
     cols.update({f"a_{i}_{k}": F.col(f"r_{i}") for i in range(k)})
-    cols["_tol"] = F.lit(SINGULAR_TOLERANCE) * scale
+    tolerances = [f"_tol_{i}" for i in range(k)]
+    cols.update({f"_tol_{i}": F.lit(SINGULAR_TOLERANCE) * F.abs(c(i, i)) for i in range(k)})
     df = moments.select(*keep, *[e.alias(n) for n, e in cols.items()])
     names = [f"a_{i}_{j}" for i in range(k) for j in range(k + 1)]
     for p in range(k):
-        pivot = F.when(F.abs(F.col(f"a_{p}_{p}")) > F.col("_tol"), F.col(f"a_{p}_{p}"))
+        pivot = F.when(F.abs(F.col(f"a_{p}_{p}")) > F.col(f"_tol_{p}"), F.col(f"a_{p}_{p}"))
         step = {n: F.col(n) for n in names}
         step[f"a_{p}_{p}"] = pivot
         for r in range(p + 1, k):
             factor = F.col(f"a_{r}_{p}") / pivot
             for j in range(p + 1, k + 1):
                 step[f"a_{r}_{j}"] = F.col(f"a_{r}_{j}") - factor * F.col(f"a_{p}_{j}")
-        df = df.select(*keep, "_tol", *[e.alias(n) for n, e in step.items()])
+        df = df.select(*keep, *tolerances, *[e.alias(n) for n, e in step.items()])
     for p in reversed(range(k)):
         acc = F.col(f"a_{p}_{k}")
         for j in range(p + 1, k):

@@ -16,6 +16,13 @@ from tripscope.functions.predicates import nan_to_null
 from tripscope.rules import DRIFT, HEALTH, DriftRule, HealthRule
 
 
+def r_squared(error: Column, label: Column) -> Column:
+    """1 - mean squared error / population variance of the label, as an aggregate.
+
+    NULL for a constant label: merged partial variances leave a tiny remainder instead of 0."""
+    return F.when(F.min(label) != F.max(label), 1.0 - F.try_divide(F.avg(error * error), F.var_pop(label)))
+
+
 def regression_metrics(scored: DataFrame, label: str = "total_amount", prediction: str = "prediction",
                        by: Sequence[str] = ()) -> DataFrame:
     """RMSE, R squared and MAE of ``prediction`` against ``label``, per group, in one pass.
@@ -26,7 +33,7 @@ def regression_metrics(scored: DataFrame, label: str = "total_amount", predictio
     e = F.col(prediction) - F.col(label)
     exprs = [F.count(F.lit(1)).alias("n_rows"),
              F.sqrt(F.avg(e * e)).alias("rmse"),
-             (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop(F.col(label)))).alias("r2"),
+             r_squared(e, F.col(label)).alias("r2"),
              F.avg(F.abs(e)).alias("mae")]
     return scored.groupBy(*by).agg(*exprs) if by else scored.agg(*exprs)
 

@@ -184,7 +184,9 @@ def pearson(x: Column, y: Column) -> Column:
     """Population Pearson correlation as an aggregate; NULL when either side is constant.
     Clamped to [-1, 1] against rounding."""
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    paired = [F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)]
+    varies = (F.min(paired[0]) != F.max(paired[0])) & (F.min(paired[1]) != F.max(paired[1]))
+    return F.when(varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlations(df: DataFrame, pairs=(("fare_amount", "trip_distance"), ("tip_amount", "fare_amount")),

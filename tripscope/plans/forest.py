@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripscope import jobs
 from tripscope.functions.requests import validate_requests
 from tripscope.operators import demand, forest
+from tripscope.operators.monitoring import r_squared
 from tripscope.rules import DEMAND_FEATURES
 from tripscope.session import work_dir
 from tripscope.sources.tables import demand_requests, yellow_trips
@@ -82,7 +83,7 @@ def evaluate_demand_forest(spark: SparkSession, folder: str) -> DataFrame:
     e0 = F.col("_mean_prediction") - F.col("total_amount")
     return scored.agg(F.count(F.lit(1)).alias("n_rows"), F.sqrt(F.avg(e * e)).alias("rmse"),
                       F.avg(F.abs(e)).alias("mae"),
-                      (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop("total_amount"))).alias("r2"),
+                      r_squared(e, F.col("total_amount")).alias("r2"),
                       F.sqrt(F.avg(e0 * e0)).alias("baseline_rmse"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripscope import jobs
 from tripscope.operators import monitoring
-from tripscope.operators.joins import bounded_broadcast, join_small
+from tripscope.operators.joins import join_small
 from tripscope.operators.linear import LinearModel, fit_least_squares, model_rows, predict, predict_by
 from tripscope.operators.profile import numeric_columns
 from tripscope.rules import HEALTH, LINEAR_FEATURES, LINEAR_LABEL
@@ -74,19 +74,20 @@ def monitor_model(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Walk forward: fit on each month, evaluate on the next month present."""
     rows = _rows(spark, folder)
-    # One model per month: a few rows each, fetched once and broadcast when proven small.
-    coefficients = bounded_broadcast(fit_least_squares(rows, by=["file_month"]))
-    months = coefficients.select("file_month", "n_rows").distinct()
+    coefficients = fit_least_squares(rows, by=["file_month"]).checkpoint(eager=True)
+    # Months come from the table, so that one without model rows still has its place in the walk.
+    months = (yellow_trips(spark, folder).select("file_month").distinct()
+              .join(coefficients.select("file_month", "n_rows").distinct(), "file_month", "left"))
     nxt = Window.orderBy("file_month")
-    pairs = (months.withColumn("test_month", F.lead("file_month").over(nxt))
+    pairs = (months.withColumns({"test_month": F.lead("file_month").over(nxt), "n_test": F.lead("n_rows").over(nxt)})
              .filter(F.col("test_month").isNotNull())
-             .select(F.col("file_month").alias("train_month"), "test_month", F.col("n_rows").alias("n_train")))
+             .select(F.col("file_month").alias("train_month"), "test_month", F.coalesce("n_rows", F.lit(0)).alias("n_train"),
+                     F.coalesce("n_test", F.lit(0)).alias("n_test")))
     tagged = join_small(rows, pairs.select("train_month", F.col("test_month").alias("file_month")),
                         on="file_month")
     scored = predict_by(tagged, coefficients, LINEAR_FEATURES, ["train_month"], ["file_month"])
     metrics = monitoring.regression_metrics(scored, by=["train_month"])
-    return (pairs.join(metrics, on="train_month")
-            .withColumnRenamed("n_rows", "n_test")
+    return (pairs.join(metrics, on="train_month", how="left")
             .withColumns(monitoring.health_status("r2", "rmse", HEALTH))
             .select("train_month", "test_month", "n_train", "n_test", "rmse", "r2", "mae",
                     "model_health_status", "requires_retraining"))

@@ -25,6 +25,7 @@ _COMMON = {
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
     "escapeQuotes": "true",
+    "escape": '"',
 }
 
 
@@ -44,8 +45,11 @@ def write_csv(df: DataFrame, path: str, partition_by=None, replace: str = "all")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV with a header; with a schema nothing is inferred (no extra scan)."""
-    reader = spark.read.options(**_COMMON)
+    """Read CSV with a header; with a schema nothing is inferred (no extra scan).
+
+    Fields may hold line breaks. Only an empty field without quotes is NULL: the reader gives it the
+    text of ``nullValue``, which no other field has."""
+    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("nullValue", "\u0001NULL\u0001")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripscope.functions.calendar import pickup_cluster
+from tripscope.functions.calendar import clock_hour, pickup_cluster
 from tripscope.functions.predicates import coordinate_trip_kept, zone_trip_kept
 from tripscope.functions.requests import validate_requests
 from tripscope.operators import forest, model_log
@@ -36,11 +36,14 @@ class StreamPaths:
     output: str               # result table folder
     checkpoint: str           # progress and state of the query
     file_glob: str | None = None  # only files whose name matches, when the folder holds others
+    max_files: int | None = None  # files per micro-batch; all that wait, if None
 
 
-def read_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
     """Parquet files arriving in ``paths.source``, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if paths.max_files:
+        reader = reader.option("maxFilesPerTrigger", paths.max_files)
     if paths.file_glob:
         reader = reader.option("pathGlobFilter", paths.file_glob)
     return reader.parquet(paths.source)
@@ -79,7 +82,7 @@ def hourly_demand_stream(spark: SparkSession, paths: StreamPaths, schema: Struct
     out-of-order trips are counted like any other, so the result equals the batch count."""
     trips = read_stream(spark, paths, schema)
     counts = (trips.groupBy(pickup_cluster().alias("pickup_cluster"),
-                            F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz").alias("hour_start"))
+                            clock_hour("tpep_pickup_datetime").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("n_trips")))
     return running_counts(spark, counts, paths, trigger)
 
