@@ -29,7 +29,7 @@ LOWEST = 32
 #: Neighbours in a sorted bucket that each document is compared with.
 NEIGHBOURS = 64
 #: How far below the threshold an estimate may lie for the pair to be confirmed on full sets.
-MARGIN = 0.13
+MARGIN = 0.1
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
@@ -79,18 +79,21 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
              pa.array(sketches, pa.binary())], names=["doc_id", "n_shingles", "set_key", "registers"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among rows sorted by bucket; the last rows of a batch meet the next batch too."""
+def _neighbours(batches: Iterator[pa.RecordBatch], threshold: float, few: bool) -> Iterator[pa.RecordBatch]:
+    """Likely pairs of different components among rows sorted by bucket.
+
+    The last rows of a batch meet the next batch too. With ``few``, each row gets one partner only:
+    the smallest that seems to reach the threshold, else the likeliest. Otherwise a pair that shares several buckets comes from the first of them that
+    is not crowded, if there is one.
+    """
     waiting = None
     for batch in batches:
-        rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
-        sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        old = 0
-        if waiting:
-            old = len(waiting[0])
-            rows = [np.concatenate(x) for x in zip(waiting[:3], rows)]
-            sketches = np.concatenate([waiting[3], sketches])
-        bucket, ids, sizes = rows
+        rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(6)]
+        rows.append(np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8).reshape(-1, REGISTERS))
+        old = len(waiting[0]) if waiting else 0
+        if old:
+            rows = [np.concatenate(x) for x in zip(waiting, rows)]
+        bucket, ids, sizes, components, bands, crowded, sketches = rows
         pairs = []
         for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
             first = np.flatnonzero(bucket[step:] == bucket[:-step])
@@ -99,17 +102,34 @@ def _neighbours(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             first = first[first + step >= old]
             second = first + step
             near = (np.minimum(sizes[first], sizes[second]) >= threshold * np.maximum(sizes[first], sizes[second]) - 1e-9)
+            near &= components[first] != components[second]
+            first, second = first[near], second[near]
+            equal = np.count_nonzero(sketches[first] == sketches[second], axis=1)
+            near = equal >= (threshold - MARGIN - 0.02) * REGISTERS  # fewer can't give such an estimate
             first, second = first[near], second[near]
             larger = (sketches[first] > sketches[second]).sum(axis=1)
             smaller = (sketches[first] < sketches[second]).sum(axis=1)
             likeness = estimate(larger, smaller, sizes[first], sizes[second])
             found = likeness >= threshold - MARGIN
-            pairs.append((ids[first[found]], ids[second[found]], likeness[found]))
-        waiting = [*(x[-NEIGHBOURS:] for x in rows), sketches[-NEIGHBOURS:]]
-        if pairs:
-            a, b, likeness = (np.concatenate(x) for x in zip(*pairs))
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(likeness)],
-                                             names=["a", "b", "likeness"])
+            pairs.append((first[found], second[found], likeness[found]))
+        waiting = [x[-NEIGHBOURS:] for x in rows]
+        if not pairs:
+            continue
+        first, second, likeness = (np.concatenate(x) for x in zip(*pairs))
+        if few:
+            order = np.lexsort((-likeness, second))
+            likeliest = order[np.unique(second[order], return_index=True)[1]]
+            sure = np.flatnonzero(likeness >= threshold)
+            order = sure[np.lexsort((ids[first[sure]], second[sure]))]
+            smallest = order[np.unique(second[order], return_index=True)[1]]
+            chosen = np.concatenate([smallest, likeliest[~np.isin(second[likeliest], second[smallest])]])
+        else:
+            common = (sketches[first] == sketches[second]).reshape(-1, BANDS, BAND).all(axis=2)
+            common &= (crowded[first][:, None] >> np.arange(BANDS)) & 1 == 0
+            chosen = np.flatnonzero(~common.any(axis=1) | (np.argmax(common, axis=1) == bands[first]))
+        a, b = ids[first[chosen]], ids[second[chosen]]
+        found = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -125,33 +145,37 @@ def _confirmed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> I
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _likely_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that share a band and may reach the threshold."""
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * BAND + 1, BAND)) for i in range(BANDS)])
-    buckets = sets.where("n_shingles > 1").select("id", F.explode(bands).alias("bucket"))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = (buckets.join(shared, "bucket").join(sets, "id").select("bucket", "id", "n_shingles", "registers")
-               .checkpoint())
-    return (members.repartitionByRange("bucket", "registers").sortWithinPartitions("bucket", "registers", "id")
-            .mapInArrow(lambda batches: _neighbours(batches, threshold), "a long, b long, likeness double")
-            .groupBy("a", "b").agg(F.max("likeness").alias("likeness")).checkpoint())
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """The sets in each bucket that has several; ``crowded`` has a bit for each band whose bucket has many."""
+    bands = F.array(*[F.struct(F.lit(i).alias("band"), F.xxhash64(F.lit(i), F.substring("registers", i * BAND + 1, BAND))
+                               .alias("bucket")) for i in range(BANDS)])
+    places = sets.where("n_shingles > 1").select("id", F.inline(bands))
+    shared = places.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    places = places.join(shared, "bucket").checkpoint()
+    crowded = places.where(F.col("members") > NEIGHBOURS).groupBy("id").agg(
+        F.sum(F.expr("shiftleft(1L, band)")).alias("crowded"))
+    known = places.select("id").distinct().join(sets, "id").join(crowded, "id", "left").select(
+        "id", "n_shingles", "registers", F.coalesce("crowded", F.lit(0)).cast("long").alias("crowded"))
+    return places.select("bucket", "band", "id").join(known, "id")
 
 
-def _best_links(pairs: DataFrame) -> DataFrame:
-    """For each document, its likeliest partner and its smallest likely one."""
-    both = pairs.union(pairs.select("b", "a", "likeness"))
-    chosen = both.groupBy("a").agg(F.max_by("b", "likeness").alias("likeliest"), F.min("b").alias("smallest"))
-    chosen = chosen.select("a", F.explode(F.array("likeliest", "smallest")).alias("b"))
-    return chosen.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+def _likely_pairs(members: DataFrame, groups: DataFrame | None, threshold: float, few: bool) -> DataFrame:
+    """Pairs in a common bucket that may reach the threshold and are not in one of ``groups`` yet."""
+    component = F.col("id")
+    if groups is not None:
+        members, component = members.join(groups, "id", "left"), F.coalesce("component", "id")
+    return (members.select("bucket", "id", "n_shingles", component.alias("component"), "band", "crowded", "registers")
+            .repartitionByRange("bucket", "registers").sortWithinPartitions("bucket", "registers", "id")
+            .mapInArrow(lambda batches: _neighbours(batches, threshold, few), "a long, b long").distinct().checkpoint())
 
 
-def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Shingle count, group and verdict of every document.
 
     Documents are linked if their sets of ``width``-word shingles share at least ``percent`` hundredths of
     their union. ``component_id`` is the smallest doc_id that links reach, and ``kept`` marks its document.
-    Equal sets are sketched as one. Likely pairs are confirmed in ``rounds`` of a few for each document;
-    pairs within one group are then settled, and all others are confirmed at once.
+    Equal sets are sketched as one. In three rounds, a few likely links of each document are confirmed, which
+    joins most groups; the last round confirms all likely pairs that are still in different groups.
 
     Texts that are NULL or have no words have no shingles and no links. Rows with the same doc_id are the
     same document. Rows without a doc_id are kept and belong to no group.
@@ -162,29 +186,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     sets = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
             .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
                  F.first("registers").alias("registers"), F.count("*").alias("copies"))).checkpoint()
-    pairs = _likely_pairs(sets, percent / 100)
-    suspects = texts.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"),
-                          "doc_id").dropDuplicates(["doc_id"]).checkpoint()
-
-    def confirmed(chosen: DataFrame) -> DataFrame:
-        first = suspects.select(F.col("doc_id").alias("a"), F.col("data").alias("data_a"))
-        second = suspects.select(F.col("doc_id").alias("b"), F.col("data").alias("data_b"))
-        return chosen.select("a", "b").join(second, "b").join(first, "a").mapInArrow(
+    members = _bucket_members(sets).checkpoint()
+    suspects = texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    suspects = suspects.checkpoint()
+    first = suspects.select(F.col("doc_id").alias("a"), F.col("data").alias("data_a"))
+    second = suspects.select(F.col("doc_id").alias("b"), F.col("data").alias("data_b"))
+
+    links = groups = None
+    for few, bands in ((True, "band < 5"), (True, "band BETWEEN 5 AND 12"), (True, "band > 12"), (False, "true")):
+        pairs = _likely_pairs(members.where(bands), groups, percent / 100, few)
+        found = pairs.join(second, "b").join(first, "a").mapInArrow(
             lambda batches: _confirmed(batches, width, percent), "a long, b long").checkpoint()
-
-    links = None
-    for turn in range(rounds + 1):
-        chosen = _best_links(pairs) if turn < rounds else pairs
-        found = confirmed(chosen)
-        links = found if links is None else links.union(found)
+        links = found if groups is None else found.union(groups.select("id", "component"))
         groups = connected_components(links).checkpoint()
-        if turn < rounds:
-            of_a, of_b = (groups.select(F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-            open_pairs = (pairs.join(chosen, ["a", "b"], "left_anti").join(of_a, "a", "left").join(of_b, "b", "left")
-                          .where("of_a IS NULL OR of_b IS NULL OR of_a != of_b"))
-            pairs = open_pairs.select("a", "b", "likeness").checkpoint()
-            if pairs.isEmpty():
-                break
 
     copies = sets.where("copies > 1").select("set_key", F.col("id").alias("copy_of"))
     return (sketches.join(copies, "set_key", "left").withColumn("id", F.coalesce("copy_of", "doc_id"))
