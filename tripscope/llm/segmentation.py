@@ -8,13 +8,12 @@ any of them is followed. A best-first search therefore opens the best set only,
 path, and puts back the sets that branch off along the way.
 
 No piece goes on over a space or a line end, so words are followed independently, all words of many texts at once.
+The pieces that fit are looked up for all characters at once too, one more character in each step.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,11 +27,10 @@ from xxhash import xxh3_64_intdigest
 from tripscope.llm.texts import MULTIPLIER, mixed, rows_of
 
 SPACE = "▁"
-UNIT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 #: A piece of rank r and n characters is taken with a weight of n ** LENGTH_POWER / (r + 100).
 LENGTH_POWER = 6
-#: Words whose pieces a process remembers, and characters of text followed at once.
-MOST_UNITS, BLOCK = 300_000, 1_000_000
+#: Characters of text followed at once.
+BLOCK = 1_000_000
 
 
 class PieceLattice:
@@ -53,9 +51,9 @@ class PieceLattice:
         for byte in range(128):  # a character of one byte without a piece is spelled by one id
             pieces.setdefault(chr(byte), self.byte_ids[byte])
         starts = sorted({piece[:i] for piece in pieces for i in range(1, len(piece) + 1)})
-        self.states = {start: state for state, start in enumerate(starts, 1)}
+        states = {start: state for state, start in enumerate(starts, 1)}
         sums, ids, sizes, chances = [1.0], [-1], [1], [1.0]  # state 0: a character to be spelled in bytes
-        for start, state in self.states.items():
+        for start, state in states.items():
             fitting = [(pieces[start[:n]], n) for n in range(1, len(start) + 1) if start[:n] in pieces]
             weights = np.array([n ** LENGTH_POWER / (100 + min(-model.get_score(i), len(pieces))) for i, n in fitting])
             weights /= weights.sum()
@@ -66,21 +64,34 @@ class PieceLattice:
         #: Choices in the order of states: where each ends on the line of states, piece, size, probability.
         self.sums, self.ids, self.sizes, self.chances = map(np.array, (sums, ids, sizes, chances))
         self.logs = np.log(self.chances)
-        self.units: dict[str, bytes] = {}
-
-    def unit_states(self, unit: str) -> bytes:
-        """The state at each character of a word, as 32-bit integers."""
-        found = self.units.get(unit)
-        if found is None:
-            states, size, known = self.states, len(unit), array("i")
-            for start in range(size):
-                state, end = 0, start + 1
-                while end <= size and (longer := states.get(unit[start:end])):
-                    state, end = longer, end + 1
-                known.append(state)
-            if len(self.units) >= MOST_UNITS:
-                self.units.clear()
-            found = self.units[unit] = known.tobytes()
+        self._link(states)
+
+    def _link(self, states: dict[str, int]) -> None:
+        """Tables from a character to its state, and from a state and the next character to a longer one."""
+        longer = [start for start in states if len(start) > 1]
+        letters = {letter: i for i, letter in enumerate(sorted({start[-1] for start in longer}), 1)}
+        rows = {state: i for i, state in enumerate(sorted({states[start[:-1]] for start in longer}), 1)}
+        self.first, self.letters = np.zeros((2, 0x110000), np.int32)
+        for start, state in states.items():
+            if len(start) == 1:
+                self.first[ord(start)] = state
+        for letter, i in letters.items():
+            self.letters[ord(letter)] = i
+        self.rows = np.zeros(len(states) + 1, np.int32)
+        self.rows[list(rows)] = list(rows.values())
+        self.longer = np.zeros((len(rows) + 1, len(letters) + 1), np.int32)
+        for start in longer:
+            self.longer[rows[states[start[:-1]]], letters[start[-1]]] = states[start]
+
+    def states_of(self, chars: np.ndarray) -> np.ndarray:
+        """The state at each character; the last character must be a line end."""
+        found, letters = self.first[chars], self.letters[chars]
+        going, size = np.flatnonzero(self.rows[found]), 1
+        while len(going):
+            longer = self.longer[self.rows[found[going]], letters[going + size]]
+            going, longer = going[longer > 0], longer[longer > 0]
+            found[going] = longer
+            size += 1
         return found
 
     def choose(self, state: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -108,11 +119,16 @@ class PieceLattice:
     def samples(self, texts: list[str], seeds: list[int], k: int) -> Iterator[list[tuple[np.ndarray, float, float]]]:
         """For each text up to ``k`` segmentations: ids, log-probability and log-probability of inclusion."""
         texts = [self.processor.normalize(text) for text in texts]
-        units = [UNIT.findall(text) for text in texts]
-        known = self.unit_states
-        states = np.frombuffer(b"".join([known(unit) for text in units for unit in text]), np.int32)
-        starts = np.cumsum([0, *[len(unit) for text in units for unit in text]])
-        bounds, counts = np.cumsum([0, *map(len, texts)]), [len(text) for text in units]
+        bounds = np.cumsum([0, *map(len, texts)])
+        chars = np.frombuffer("".join([f"{text}\n" for text in texts]).encode("utf-32-le"), np.uint32)
+        ends = bounds[1:] + np.arange(len(texts))
+        states, chars = np.delete(self.states_of(chars), ends), np.delete(chars, ends)
+        space, line = chars == ord(SPACE), chars == ord("\n")
+        starting = np.zeros(len(chars) + 1, bool)
+        starting[1:-1] = (space[1:] & ~space[:-1]) | (line[1:] != line[:-1])
+        starting[bounds] = True
+        starts = np.flatnonzero(starting)
+        counts = np.diff(np.searchsorted(starts, bounds))
         first = np.repeat(bounds[:-1], counts)  # so that noise depends on places within a text
         keys = np.repeat(np.array(seeds, np.uint64), counts) - first.astype(np.uint64) * MULTIPLIER
         walks = [self.walk(states, starts, keys + mixed(np.uint64([turn]))) for turn in range(k)]
@@ -218,25 +234,31 @@ def _segmented(batches: Iterator[pa.RecordBatch], model: str, k: int, seed: int)
             names=["doc_id", "sample", "ids", "log_probability", "log_inclusion"])
 
 
-def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int = 0) -> DataFrame:
+def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int = 0,
+                         decoded: bool = False) -> DataFrame:
     """Up to ``k`` different segmentations of every whole text, the most favoured first.
 
     ``model`` is a SentencePiece model file that every executor can read. ``log_inclusion`` is the log of
     the probability that a segmentation is among the ``k``, given the noise of the best one left out. The
     noise depends on doc_id and ``seed`` only, so reruns and repeated rows agree. Texts that are NULL or
     empty have one segmentation, without pieces; a text with fewer than ``k`` ways has them all.
+    ``decoded`` adds the text that each segmentation gives back, as ``decode_pieces`` does, in the same pass.
     """
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text", F.length("text").alias("size")).mapInArrow(
-        lambda batches: _segmented(batches, model, k, seed),
-        f"doc_id {kind}, sample int, ids array<int>, log_probability double, log_inclusion double")
+    types = f"doc_id {kind}, sample int, ids array<int>, log_probability double, log_inclusion double"
+    texts = documents.select("doc_id", "text", F.length("text").alias("size"))
+    if decoded:
+        return texts.mapInArrow(lambda batches: _decoded(_segmented(batches, model, k, seed), model),
+                                f"{types}, decoded string")
+    return texts.mapInArrow(lambda batches: _segmented(batches, model, k, seed), types)
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     processor = lattice(model).processor
     for batch in batches:
-        place = batch.schema.get_field_index("ids")
-        texts = [processor.decode(ids.as_py() or []) for ids in batch.column(place)]
+        ids = batch.column(batch.schema.get_field_index("ids"))
+        pieces, bounds = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        texts = [processor.decode(pieces[start:end].tolist()) for start, end in zip(bounds, bounds[1:])]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                          names=[*batch.schema.names, "decoded"])
 
