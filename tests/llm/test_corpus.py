@@ -124,6 +124,18 @@ def test_shared_passages_are_found_and_cut(documents):
     assert texts[42].split() == words(80, 50) and texts[2].split() == words(200, 2) and texts[900] is None
 
 
+def test_passages_are_found_behind_partial_quotes(spark):
+    shared = words(60, 70)
+    parts = [shared, shared[:45], shared[-45:], shared, shared[5:55]]
+    rows = [(i, " ".join([*words(70, 200 + i), *part, *words(70, 300 + i)])) for i, part in enumerate(parts)]
+    rows += [(i + 10, " ".join([*words(40 + i, 400 + i), *shared[i % 11:i % 11 + 49 + i % 2]])) for i in range(22)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {row.doc_id: row.text.split() for row in passages.remove_repeated_passages(table).collect()}
+    assert texts[3] == words(70, 203) + words(70, 303) and texts[4] == words(70, 204) + words(70, 304)
+    assert all(texts[i] == rows[i][1].split() for i in range(3))
+    assert all(texts[i + 10] == (words(40 + i, 400 + i) if i % 2 else rows[i + 5][1].split()) for i in range(22))
+
+
 def test_repeated_line_blocks_stay_once(spark):
     block = [" ".join(words(8, 100 + i)) for i in range(30)]
     rows = [(i, "\n".join([*(" ".join(words(6, 1000 * i + j)) for j in range(5)), *block, "end"])) for i in range(1, 4)]
