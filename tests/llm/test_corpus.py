@@ -66,6 +66,16 @@ def test_near_duplicates_match_brute_force(documents):
     assert len(found) == documents.count()
 
 
+def test_near_duplicates_meet_in_crowded_buckets(spark):
+    form, rows = words(100, 502), []
+    for i in range(1500):  # unlike one another, but all alike enough to crowd the buckets
+        start = 6 + 13 * i % 78
+        rows.append((i, " ".join([*form[:start], *(f"u{i}x{j}" for j in range(10)), *form[start + 10:]])))
+    rows += [(2000, " ".join([*"abcde", *form[5:]])), (2001, " ".join([*form[:-5], *"vwxyz"]))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [row.doc_id for row in found.where("NOT kept").collect()] == [2001]
+
+
 def test_packing_is_gapless_and_keeps_all_tokens(documents):
     capacity = packing.Capacity(tokens=300, documents=3, attention=70_000)
     found = packing.pack_documents(documents.dropDuplicates(["doc_id"]), tokenizer_file(), capacity).toPandas()

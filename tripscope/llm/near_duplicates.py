@@ -6,6 +6,9 @@ of a union are the larger registers of its parts, so sketches merge, and similar
 registers. Documents that agree in a whole band of registers meet in a bucket. Within buckets, sorted by
 all registers, each document is compared with its neighbours by a joint likelihood over the registers that
 are equal, larger and smaller. Pairs that may reach the threshold are confirmed on their full shingle sets.
+
+In a crowded bucket two similar sets may lie too far apart to be compared. Those that are still in different
+groups meet by their rarest shingles, of which any two sets that reach the threshold share one.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -169,13 +172,62 @@ def _likely_pairs(members: DataFrame, groups: DataFrame | None, threshold: float
             .mapInArrow(lambda batches: _neighbours(batches, threshold, few), "a long, b long").distinct().checkpoint())
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            found = [shingles(data, width) for (data,) in rows_of(part, "data")]
+            sizes = [len(x) for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(np.repeat(part.column(1).to_numpy(), sizes)),
+                 pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(found).view(np.int64))],
+                names=["id", "component", "size", "shingle"])
+
+
+def _crowded_pairs(members: DataFrame, groups: DataFrame, suspects: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs of different components in crowded buckets that share enough of their rarest shingles to be linked.
+
+    With shingles ordered from rare to common, the first one that two linked sets share is among the first
+    ``size - least + 1`` of each, where ``least`` is the number they must share: ``percent`` hundredths of the
+    larger set, and more of the smaller one, as the union holds what is left of both. Shingles of one set only
+    count towards these, but need no row.
+    """
+    crowd = (members.where("shiftright(crowded, band) % 2 = 1").select("bucket", "id").join(groups, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    open_buckets = crowd.groupBy("bucket").agg(
+        (F.min("component") != F.max("component")).alias("open")).where("open").select("bucket")
+    crowd = crowd.join(open_buckets, "bucket").select("id", "component").distinct()
+    rows = (suspects.withColumnRenamed("doc_id", "id").join(crowd, "id").select("id", "component", "data")
+            .mapInArrow(lambda batches: _shingle_rows(batches, width), "id long, component long, size long, shingle long")
+            .checkpoint())
+    common = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = Window.partitionBy("id")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle"))
+    rare = (rows.join(common, "shingle").withColumn("place", place)
+            .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1)
+            .withColumn("early", F.col("place") <= F.col("size") - F.ceil(
+                F.col("size") * 2 * percent / (100 + percent) - 1e-9) + 1)
+            .select("shingle", "id", "component", "size", "early")).checkpoint()
+    # Pairs within the largest component of a shingle are never formed, however many sets it has.
+    largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("sets", "component")).alias("largest"),
+                                       F.count("*").alias("components"), F.max("early").alias("early"))
+               .where("components > 1 AND early").select("shingle", "largest"))
+    first = rare.join(largest, "shingle").where("component != largest").alias("x")
+    return (first.join(rare.alias("y"), F.expr(f"""x.shingle = y.shingle AND x.component != y.component
+                AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
+                AND if(struct(x.size, x.id) < struct(y.size, y.id), x.early, y.early)"""))
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Shingle count, group and verdict of every document.
 
     Documents are linked if their sets of ``width``-word shingles share at least ``percent`` hundredths of
     their union. ``component_id`` is the smallest doc_id that links reach, and ``kept`` marks its document.
     Equal sets are sketched as one. In three rounds, a few likely links of each document are confirmed, which
-    joins most groups; the last round confirms all likely pairs that are still in different groups.
+    joins most groups; then all likely pairs that are still in different groups are confirmed, and last those
+    that only crowded buckets hold.
 
     Texts that are NULL or have no words have no shingles and no links. Rows with the same doc_id are the
     same document. Rows without a doc_id are kept and belong to no group.
@@ -193,8 +245,12 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     second = suspects.select(F.col("doc_id").alias("b"), F.col("data").alias("data_b"))
 
     links = groups = None
-    for few, bands in ((True, "band < 5"), (True, "band BETWEEN 5 AND 12"), (True, "band > 12"), (False, "true")):
-        pairs = _likely_pairs(members.where(bands), groups, percent / 100, few)
+    for few, bands in ((True, "band < 5"), (True, "band BETWEEN 5 AND 12"), (True, "band > 12"), (False, "true"),
+                       (False, None)):
+        if bands:
+            pairs = _likely_pairs(members.where(bands), groups, percent / 100, few)
+        else:
+            pairs = _crowded_pairs(members, groups, suspects, width, percent)
         found = pairs.join(second, "b").join(first, "a").mapInArrow(
             lambda batches: _confirmed(batches, width, percent), "a long, b long").checkpoint()
         links = found if groups is None else found.union(groups.select("id", "component"))
