@@ -8,11 +8,13 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import lines, near_duplicates, nearest, packing, passages, quality, segmentation, token_counts, toxicity, urls
+from tripscope.llm import (hard_negatives, lines, manifest, mixing, near_duplicates, nearest, packing, passages, quality,
+                           segmentation, token_counts, toxicity, urls)
 from tripscope.session import checkpoint_root
 
 URL_RULES = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"),
@@ -80,3 +82,23 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_probability",
         "log_inclusion", F.length("decoded").cast("long").alias("n_chars"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which a third lost their capitals."""
+    text = F.col("text")
+    lost = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return manifest.merkle_manifest(_table(spark, folder, "documents"), {
+        "text": F.when(lost, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)})
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix takes of every document; sources weigh 1, 2 and 3 in turn and repeat three times at most."""
+    return mixing.mix_sources(_table(spark, folder, "documents"), weight=F.col("place") % 3 + 1)
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, after every seventh moved on to the next of ten labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
