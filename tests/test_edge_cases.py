@@ -178,16 +178,3 @@ def test_select_columns_ignores_case(spark):
     df = spark.createDataFrame([(1, 2.0)], "RatecodeID int, x double")
     assert cleaning.select_columns(df, ["ratecodeid"]).columns == ["RatecodeID"]
     assert cleaning.select_numeric(df).columns == ["RatecodeID", "x"]
-
-
-def test_load_periods(spark, root):
-    import os
-
-    from tripscope.schemas import YELLOW_TRIPS
-    from tripscope.sources.tables import load_periods
-
-    path = os.path.join(root, "sf0.001", "yellow_trips.parquet")
-    df = load_periods(spark, {"a": path, "b": path}, nrows=5, schema=YELLOW_TRIPS)
-    assert df.count() == 10 and set(r[0] for r in df.select("period").distinct().collect()) == {"a", "b"}
-    with pytest.raises(KeyError):
-        load_periods(spark, {"a": path}, period="z")

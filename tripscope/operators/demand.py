@@ -7,10 +7,10 @@ range and cluster count, not by the data, so windows over it are small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import clock_hour, calendar_columns, day_of_week, is_peak_hour, pickup_cluster, pickup_hour
@@ -115,6 +115,19 @@ def top_k(df: DataFrame, by: Sequence[str], score: str, key: str, k: int = 3) ->
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
+def caught_trips(grid: DataFrame, choices: Mapping[str, str], k: int = 3) -> DataFrame:
+    """Per hour of day: all trips, and for each of ``choices`` the trips in the ``k`` clusters that score
+    highest in its column in each clock hour, ties to the smaller cluster.
+
+    ``grid`` has one row per cluster and clock hour, with n_trips and hour."""
+    def chosen(score: str) -> Column:
+        order = Window.partitionBy("hour_start").orderBy(F.desc_nulls_last(score), "pickup_cluster")
+        return F.when(F.row_number().over(order) <= k, F.col("n_trips")).otherwise(0)
+
+    caught = grid.select("hour", "n_trips", *[chosen(score).alias(name) for name, score in choices.items()])
+    return caught.groupBy("hour").agg(*[F.sum(name).alias(name) for name in ("n_trips", *choices)])
+
+
 def top_clusters_per_hour(df: DataFrame, k: int = 3, ts: str = "tpep_pickup_datetime",
                           zone: str = "PULocationID") -> DataFrame:
     """For each hour of day, the ``k`` clusters with the most trips."""

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import calendar_columns, pickup_dayofweek, pickup_hour
 from tripscope.operators import demand, preprocessing
-from tripscope.operators.cleaning import clean_zone_trips
+from tripscope.operators.cleaning import clean_coordinate_trips, clean_zone_trips
 from tripscope.functions.predicates import complete_cases
 from tripscope.operators.lags import full_row_order, row_lags as add_row_lags
+from tripscope.operators.pickup_clusters import cluster_trips
 from tripscope.rules import LINEAR_FEATURES
+from tripscope.session import work_dir
 from tripscope.sources.tables import legacy_trips, yellow_trips
 
 GRID_START = datetime(2024, 1, 1, 0, 0)
@@ -63,6 +65,11 @@ def top_clusters_by_mean_total(spark: SparkSession, folder: str) -> DataFrame:
     return demand.top_clusters_by_mean_total(yellow_trips(spark, folder))
 
 
+def learn_pickup_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten pickup clusters learnt from where cleaned coordinate trips start, with their trips and mean total."""
+    return cluster_trips(clean_coordinate_trips(legacy_trips(spark, folder)), work_dir(spark, "pickup_clusters")).report
+
+
 def fare_quantiles_by_hour(spark: SparkSession, folder: str, rel_error: float = 0.01) -> DataFrame:
     """Approximate median and 95th percentile of fare per pickup hour of cleaned zone trips."""
     probs = [0.5, 0.95]

@@ -1,4 +1,8 @@
-"""Demand-forest queries: training, scoring, recommendation, evaluation and requests."""
+"""Demand-forest queries: training, scoring, recommendation, evaluation and requests.
+
+Queries that score take the path of a saved model and train none; a path without a model raises
+``ModelNotFound``. The demand forest is the one that ``fit_demand_forest`` saves.
+"""
 
 from __future__ import annotations
 
@@ -6,29 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope import jobs
+from tripscope.functions.predicates import is_number, nan_to_null
 from tripscope.functions.requests import validate_requests
 from tripscope.operators import demand, forest
+from tripscope.operators.joins import join_small
 from tripscope.operators.monitoring import r_squared
+from tripscope.plans.features import GRID_END, GRID_START
 from tripscope.rules import DEMAND_FEATURES
 from tripscope.session import work_dir
 from tripscope.sources.tables import demand_requests, yellow_trips
 
 TRAIN_MONTH = "2024-01"
 SCORE_MONTH = "2024-02"
+#: The month whose requests and hourly forecasts are checked against what happened.
+LIVE_MONTH = GRID_START.replace(month=3)
+
 
-_trained: dict[tuple[str, str], str] = {}
+def demand_forest_path(spark: SparkSession) -> str:
+    """Where ``fit_demand_forest`` saves its forest, replacing the earlier one."""
+    return work_dir(spark, "demand_forest", fresh=False)
 
 
-def demand_forest_path(spark: SparkSession, folder: str) -> str:
-    """Path of the demand forest trained on ``folder``'s training month, fitting and saving
-    it on first use in this application."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _trained:
-        df = yellow_trips(spark, folder).filter(F.col("file_month") == TRAIN_MONTH)
-        path = work_dir(spark, "demand_forest")
-        forest.save_model(forest.fit_forest(demand.demand_features(df)), path)
-        _trained[key] = path
-    return _trained[key]
+def hourly_forest_path(spark: SparkSession) -> str:
+    """Where ``forecast_next_hour_clusters`` saves its forest, replacing the earlier one."""
+    return work_dir(spark, "hourly_forest", fresh=False)
 
 
 def _scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +42,14 @@ def _scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_demand_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the ten-tree forest; returns its feature importances."""
-    path = demand_forest_path(spark, folder)
-    model = forest.load_model(path)
-    return spark.createDataFrame(forest.feature_importances(model), "feature string, importance double")
+    """Fit and save the ten-tree forest; returns the importance of its features in model order."""
+    trips = yellow_trips(spark, folder).filter(F.col("file_month") == TRAIN_MONTH)
+    path = demand_forest_path(spark)
+    forest.save_model(forest.fit_forest(demand.demand_features(trips)), path)
+    n_train = trips.filter(is_number("total_amount")).count()
+    rows = [(i + 1, feature, importance, n_train)
+            for i, (feature, importance) in enumerate(forest.feature_importances(forest.load_model(path)))]
+    return spark.createDataFrame(rows, "position int, feature string, importance double, n_train bigint")
 
 
 def train_demand_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,28 +60,28 @@ def train_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     return result.features
 
 
-def predict_demand(spark: SparkSession, folder: str) -> DataFrame:
+def predict_demand(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
     """Every scoring-month feature row with the forest's prediction."""
-    model = forest.load_model(demand_forest_path(spark, folder))
+    model = forest.load_model(model_path)
     scored = forest.predict_with(model, _scoring_rows(spark, folder))
     return scored.select("tpep_pickup_datetime", "PULocationID", *DEMAND_FEATURES, "predicted_demand")
 
 
-def cluster_mean_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_mean_prediction(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
     """Rows and mean prediction per pickup cluster over the scoring month."""
-    model = forest.load_model(demand_forest_path(spark, folder))
+    model = forest.load_model(model_path)
     return demand.cluster_mean_prediction(forest.predict_with(model, _scoring_rows(spark, folder)))
 
 
-def recommend_top_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+def recommend_top_clusters(spark: SparkSession, folder: str, model_path: str, k: int = 3) -> DataFrame:
     """The three clusters with the highest mean predicted demand in the scoring month."""
-    model = forest.load_model(demand_forest_path(spark, folder))
+    model = forest.load_model(model_path)
     return demand.recommend_clusters(forest.predict_with(model, _scoring_rows(spark, folder)), k)
 
 
-def evaluate_demand_forest(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_demand_forest(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
     """Forest error on the next month beside the error of predicting the training mean."""
-    model = forest.load_model(demand_forest_path(spark, folder))
+    model = forest.load_model(model_path)
     train_mean = (yellow_trips(spark, folder).filter(F.col("file_month") == TRAIN_MONTH)
                   .filter(F.col("total_amount").isNotNull() & ~F.isnan("total_amount"))
                   .agg(F.avg("total_amount")).first()[0])
@@ -97,23 +106,51 @@ def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("request_id", "status")
 
 
-def score_requests(spark: SparkSession, folder: str) -> DataFrame:
+def score_requests(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
     """One prediction per valid distinct request."""
-    model = forest.load_model(demand_forest_path(spark, folder))
+    model = forest.load_model(model_path)
     checked = validate_requests(demand_requests(spark, folder).dropDuplicates(["request_id"]))
     valid = checked.filter(F.col("status") == "valid")
     return forest.predict_with(model, valid).select("request_id", "predicted_demand")
 
 
+def served_prediction_error(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Predictions for the live month's requests beside what trips of the same cluster, weekday and hour
+    brought on average, per pickup cluster."""
+    slot = ["pickup_cluster", "day_of_week", "hour"]
+    live = yellow_trips(spark, folder).filter(
+        (F.col("tpep_pickup_datetime") >= demand.ntz(LIVE_MONTH))
+        & (F.col("tpep_pickup_datetime") < demand.ntz(LIVE_MONTH.replace(month=LIVE_MONTH.month + 1))))
+    # One row per cluster, weekday and hour: bounded by the calendar and the number of clusters.
+    actual = demand.with_calendar(live).groupBy(*slot).agg(F.avg(nan_to_null("total_amount")).alias("actual"))
+    checked = validate_requests(demand_requests(spark, folder).dropDuplicates(["request_id"]))
+    served = forest.predict_with(forest.load_model(model_path), checked.filter(F.col("status") == "valid"))
+    compared = join_small(served, actual, slot, "left")
+    matched = F.col("actual").isNotNull()
+    return compared.groupBy("pickup_cluster").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count("actual").alias("n_matched"), F.avg("actual").alias("mean_actual"),
+        F.avg(F.when(matched, F.col("predicted_demand"))).alias("mean_predicted"),
+        F.avg(F.abs(F.col("predicted_demand") - F.col("actual"))).alias("mae"))
+
+
+def _hourly_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.hourly_demand_features(yellow_trips(spark, folder), GRID_START, GRID_END)
+
+
 def forecast_next_hour_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Train a forest on the hourly grid before March, forecast every March hour and keep the
-    three busiest clusters per hour."""
-    from tripscope.plans.features import GRID_END, GRID_START
-
-    grid = demand.hourly_demand_features(yellow_trips(spark, folder), GRID_START, GRID_END)
-    split = demand.ntz(GRID_START.replace(month=3))
-    model = forest.fit_forest(grid.filter(F.col("hour_start") < split), label="n_trips")
-    forest.save_model(model, work_dir(spark, "hourly_forest"))
-    scored = forest.predict_with(model, grid.filter(F.col("hour_start") >= split), output="predicted_trips")
+    """Train a forest on the hourly grid before the live month, forecast every hour of that month and keep
+    the three busiest clusters of each."""
+    grid, split = _hourly_grid(spark, folder), demand.ntz(LIVE_MONTH)
+    path = hourly_forest_path(spark)
+    forest.save_model(forest.fit_forest(grid.filter(F.col("hour_start") < split), label="n_trips"), path)
+    scored = forest.predict_with(forest.load_model(path), grid.filter(F.col("hour_start") >= split), output="predicted_trips")
     top = demand.top_k(scored, ["hour_start"], "predicted_trips", "pickup_cluster", k)
     return top.select("hour_start", "rank", "pickup_cluster", "predicted_trips")
+
+
+def evaluate_hourly_recommendations(spark: SparkSession, folder: str, model_path: str, k: int = 3) -> DataFrame:
+    """Trips that the recommended clusters caught in the live month, by hour of day, beside those of the
+    clusters that were busiest a day before and of the best possible choice."""
+    live = _hourly_grid(spark, folder).filter(F.col("hour_start") >= demand.ntz(LIVE_MONTH))
+    scored = forest.predict_with(forest.load_model(model_path), live, output="predicted_trips")
+    return demand.caught_trips(scored, {"n_recommended": "predicted_trips", "n_naive": "lag_24", "n_best": "n_trips"}, k)

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from tripscope import jobs
 from tripscope.operators import monitoring
+from tripscope.operators.forest import load_model, save_model
 from tripscope.operators.joins import join_small
 from tripscope.operators.linear import LinearModel, fit_least_squares, model_rows, predict, predict_by
 from tripscope.operators.profile import numeric_columns
+from tripscope.operators.planned_regression import evaluate_planned, fit_planned_regression
 from tripscope.rules import HEALTH, LINEAR_FEATURES, LINEAR_LABEL
+from tripscope.serving import ModelStore
+from tripscope.serving import retrain_when_degraded as keep_model_healthy
 from tripscope.session import work_dir
 from tripscope.sources.tables import yellow_trips
 
@@ -93,6 +97,18 @@ def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
                     "model_health_status", "requires_retraining"))
 
 
+def retrain_when_degraded(spark: SparkSession, folder: str) -> DataFrame:
+    """One model in service month after month, replaced whenever it is found degraded."""
+    return keep_model_healthy(yellow_trips(spark, folder), ModelStore(spark, work_dir(spark, "linear_in_service")))
+
+
+def train_on_feature_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Error, on every month, of a model whose features the plan prepares; incomplete trips count too."""
+    trips, path = yellow_trips(spark, folder), work_dir(spark, "planned_linear_total")
+    save_model(fit_planned_regression(trips.filter(F.col("file_month") == BASELINE)), path)
+    return evaluate_planned(load_model(path), trips)
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline and current means of the four model columns and their drift flags."""
     return monitoring.feature_drift(_rows(spark, folder), MODEL_COLUMNS, BASELINE, CURRENT)

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.plans.forest import demand_forest_path
 from tripscope.schemas import DEMAND_REQUESTS, LEGACY_TRIPS, MODEL_METRICS, YELLOW_TRIPS
 from tripscope.session import work_dir
 from tripscope.sources.tables import check_schema, table_path
@@ -54,9 +53,8 @@ def stream_model_health(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.output)
 
 
-def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions for arriving demand requests, one per valid distinct request."""
-    model_path = demand_forest_path(spark, folder)
+def score_request_stream(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Predictions of a saved model for arriving demand requests, one per valid distinct request."""
     paths = _paths(spark, folder, "demand_requests", DEMAND_REQUESTS, "score_request_stream")
     jobs.score_request_stream(spark, paths, DEMAND_REQUESTS, model_path)
     return spark.read.parquet(f"{paths.output}/predictions").select("request_id", "received_at", "predicted_demand")

@@ -44,14 +44,22 @@ def write_csv(df: DataFrame, path: str, partition_by=None, replace: str = "all")
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
+             line_breaks: bool = True) -> DataFrame:
     """Read CSV with a header; with a schema nothing is inferred (no extra scan).
 
-    Fields may hold line breaks. Only an empty field without quotes is NULL: the reader gives it the
-    text of ``nullValue``, which no other field has."""
-    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("nullValue", "\u0001NULL\u0001")
+    Fields may hold line breaks, so each file is read by one task; files known to have none are split
+    with ``line_breaks=False``. Only an empty field without quotes is NULL: the reader gives it the text
+    of ``nullValue``, which no other field has."""
+    reader = (spark.read.options(**_COMMON).option("multiLine", str(line_breaks).lower())
+              .option("nullValue", "\u0001NULL\u0001"))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names of one CSV file, in the file's order; only its first line is read."""
+    return tuple(spark.read.options(**_COMMON).csv(path).columns)

@@ -62,32 +62,3 @@ def demand_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_metrics")
-
-
-def load_periods(spark: SparkSession, paths: dict[str, str], period: str = "all", nrows: int = 0,
-                 schema: StructType | None = None, time_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Load monthly files into one DataFrame with a ``period`` column.
-
-    ``paths`` maps a period key to its file. ``period="all"`` loads every file; an unknown key
-    raises KeyError. ``nrows > 0`` keeps at most that many rows per file (a load limit for quick
-    looks, applied before anything else). ``time_columns`` given as text are parsed in place.
-    """
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
-    from tripscope.functions.timestamps import parse_time_columns
-
-    keys = list(paths) if period == "all" else [period]
-    unknown = [k for k in keys if k not in paths]
-    if unknown:
-        raise KeyError(f"unknown period {unknown}; known: {sorted(paths)}")
-    frames = []
-    for key in keys:
-        df = read_parquet(spark, paths[key], schema)
-        if nrows > 0:
-            df = df.limit(nrows)
-        if time_columns:
-            df = parse_time_columns(df, time_columns)
-        frames.append(df.withColumn("period", F.lit(key)))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
