@@ -7,8 +7,9 @@ registers. Documents that agree in a whole band of registers meet in a bucket. W
 all registers, each document is compared with its neighbours by a joint likelihood over the registers that
 are equal, larger and smaller. Pairs that may reach the threshold are confirmed on their full shingle sets.
 
-In a crowded bucket two similar sets may lie too far apart to be compared. Those that are still in different
-groups meet by their rarest shingles, of which any two sets that reach the threshold share one.
+In a crowded bucket two similar sets may lie too far apart to be compared. Sets of such buckets that are
+still in different groups are therefore compared with one another block by block. A task takes two blocks and
+returns confirmed links only, so time may grow with the square of such a crowd, but no table does.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -31,6 +32,8 @@ BASE = 1.1
 LOWEST = 32
 #: Neighbours in a sorted bucket that each document is compared with.
 NEIGHBOURS = 64
+#: Bytes of text in a block of a crowded bucket; a task takes two blocks.
+BLOCK_BYTES = 1 << 24
 #: How far below the threshold an estimate may lie for the pair to be confirmed on full sets.
 MARGIN = 0.1
 
@@ -85,9 +88,9 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 def _neighbours(batches: Iterator[pa.RecordBatch], threshold: float, few: bool) -> Iterator[pa.RecordBatch]:
     """Likely pairs of different components among rows sorted by bucket.
 
-    The last rows of a batch meet the next batch too. With ``few``, each row gets one partner only:
-    the smallest that seems to reach the threshold, else the likeliest. Otherwise a pair that shares several buckets comes from the first of them that
-    is not crowded, if there is one.
+    The last rows of a batch meet the next batch too. With ``few``, each row gets one partner only: the
+    smallest that seems to reach the threshold, else the likeliest. Otherwise a pair that shares several
+    buckets comes from the first of them that is not crowded.
     """
     waiting = None
     for batch in batches:
@@ -129,7 +132,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], threshold: float, few: bool)
         else:
             common = (sketches[first] == sketches[second]).reshape(-1, BANDS, BAND).all(axis=2)
             common &= (crowded[first][:, None] >> np.arange(BANDS)) & 1 == 0
-            chosen = np.flatnonzero(~common.any(axis=1) | (np.argmax(common, axis=1) == bands[first]))
+            chosen = np.flatnonzero(np.argmax(common, axis=1) == bands[first])
         a, b = ids[first[chosen]], ids[second[chosen]]
         found = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
@@ -167,57 +170,71 @@ def _likely_pairs(members: DataFrame, groups: DataFrame | None, threshold: float
     component = F.col("id")
     if groups is not None:
         members, component = members.join(groups, "id", "left"), F.coalesce("component", "id")
-    return (members.select("bucket", "id", "n_shingles", component.alias("component"), "band", "crowded", "registers")
-            .repartitionByRange("bucket", "registers").sortWithinPartitions("bucket", "registers", "id")
+    rows = members.select("bucket", "id", "n_shingles", component.alias("component"), "band", "crowded", "registers")
+    # Without ``few``, buckets are small, and a pair comes from one of them only: no bucket may be split.
+    dealt = rows.repartitionByRange("bucket", "registers") if few else rows.repartition("bucket")
+    return (dealt.sortWithinPartitions("bucket", "registers", "id")
             .mapInArrow(lambda batches: _neighbours(batches, threshold, few), "a long, b long").distinct().checkpoint())
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            found = [shingles(data, width) for (data,) in rows_of(part, "data")]
-            sizes = [len(x) for x in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(np.repeat(part.column(1).to_numpy(), sizes)),
-                 pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(found).view(np.int64))],
-                names=["id", "component", "size", "shingle"])
-
-
-def _crowded_pairs(members: DataFrame, groups: DataFrame, suspects: DataFrame, width: int, percent: int) -> DataFrame:
-    """All pairs of different components in crowded buckets that share enough of their rarest shingles to be linked.
-
-    With shingles ordered from rare to common, the first one that two linked sets share is among the first
-    ``size - least + 1`` of each, where ``least`` is the number they must share: ``percent`` hundredths of the
-    larger set, and more of the smaller one, as the union holds what is left of both. Shingles of one set only
-    count towards these, but need no row.
+def _links_between_blocks(rows: pa.Table, width: int, percent: int) -> pa.Table:
+    """Links between sets of two blocks of a crowded bucket that are in different components.
+
+    Once a link joins two components, no more links between them are looked for. Pairs that share an earlier
+    crowded bucket are left to it.
     """
-    crowd = (members.where("shiftright(crowded, band) % 2 = 1").select("bucket", "id").join(groups, "id", "left")
-             .withColumn("component", F.coalesce("component", "id")))
-    open_buckets = crowd.groupBy("bucket").agg(
-        (F.min("component") != F.max("component")).alias("open")).where("open").select("bucket")
-    crowd = crowd.join(open_buckets, "bucket").select("id", "component").distinct()
-    rows = (suspects.withColumnRenamed("doc_id", "id").join(crowd, "id").select("id", "component", "data")
-            .mapInArrow(lambda batches: _shingle_rows(batches, width), "id long, component long, size long, shingle long")
-            .checkpoint())
-    common = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    own = Window.partitionBy("id")
-    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle"))
-    rare = (rows.join(common, "shingle").withColumn("place", place)
-            .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1)
-            .withColumn("early", F.col("place") <= F.col("size") - F.ceil(
-                F.col("size") * 2 * percent / (100 + percent) - 1e-9) + 1)
-            .select("shingle", "id", "component", "size", "early")).checkpoint()
-    # Pairs within the largest component of a shingle are never formed, however many sets it has.
-    largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
-               .groupBy("shingle").agg(F.max_by("component", F.struct("sets", "component")).alias("largest"),
-                                       F.count("*").alias("components"), F.max("early").alias("early"))
-               .where("components > 1 AND early").select("shingle", "largest"))
-    first = rare.join(largest, "shingle").where("component != largest").alias("x")
-    return (first.join(rare.alias("y"), F.expr(f"""x.shingle = y.shingle AND x.component != y.component
-                AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
-                AND if(struct(x.size, x.id) < struct(y.size, y.id), x.early, y.early)"""))
-            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+    ids, sizes, components, bands, crowded, block, first, second = (rows[name].to_numpy() for name in (
+        "id", "n_shingles", "component", "band", "crowded", "block", "first", "second"))
+    sketches = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    data, components, sets = rows["data"].to_pylist(), components.copy(), {}
+    threshold, links = percent / 100, []
+
+    def shingles_of(row: int) -> np.ndarray:
+        if row not in sets:
+            sets[row] = shingles(data[row], width)
+        return sets[row]
+
+    right = np.flatnonzero(block == second[0])
+    for row in np.flatnonzero(block == first[0]):
+        others = right[right > row] if first[0] == second[0] else right
+        near = components[others] != components[row]
+        near &= np.minimum(sizes[others], sizes[row]) >= threshold * np.maximum(sizes[others], sizes[row]) - 1e-9
+        others = others[near]
+        same = sketches[others] == sketches[row]
+        near = np.count_nonzero(same, axis=1) >= (threshold - MARGIN - 0.02) * REGISTERS
+        others, same = others[near], same[near]
+        if not len(others):
+            continue
+        common = same.reshape(-1, BANDS, BAND).all(axis=2) & ((crowded[row] >> np.arange(BANDS)) & 1 == 1)
+        larger = (sketches[row] > sketches[others]).sum(axis=1)
+        smaller = (sketches[row] < sketches[others]).sum(axis=1)
+        likeness = estimate(larger, smaller, np.full(len(others), sizes[row]), sizes[others])
+        for other in others[(likeness >= threshold - MARGIN) & (np.argmax(common, axis=1) == bands[row])]:
+            if components[other] == components[row]:
+                continue
+            shared = len(np.intersect1d(shingles_of(row), shingles_of(other), assume_unique=True))
+            if 100 * shared >= percent * (sizes[row] + sizes[other] - shared):
+                links.append((max(ids[row], ids[other]), min(ids[row], ids[other])))
+                components[components == components[other]] = components[row]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _crowded_links(members: DataFrame, groups: DataFrame, suspects: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links between the different components that a crowded bucket still holds."""
+    crowd = (members.where("shiftright(crowded, band) % 2 = 1").join(groups, "id", "left")
+             .withColumn("component", F.coalesce("component", "id"))
+             .join(suspects.select(F.col("doc_id").alias("id"), F.length("data").alias("bytes")), "id")).checkpoint()
+    blocks = crowd.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks")).where("low != high").select("bucket", "blocks")
+    # A row goes to every pair of blocks that its own block is part of.
+    placed = (crowd.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
+    return (placed.drop("bytes", "blocks", "other").join(suspects.withColumnRenamed("doc_id", "id"), "id")
+            .groupBy("bucket", "first", "second")
+            .applyInArrow(lambda rows: _links_between_blocks(rows, width, percent), "a long, b long").distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -226,8 +243,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     Documents are linked if their sets of ``width``-word shingles share at least ``percent`` hundredths of
     their union. ``component_id`` is the smallest doc_id that links reach, and ``kept`` marks its document.
     Equal sets are sketched as one. In three rounds, a few likely links of each document are confirmed, which
-    joins most groups; then all likely pairs that are still in different groups are confirmed, and last those
-    that only crowded buckets hold.
+    joins most groups; then all likely pairs of different groups are confirmed, first those in small buckets,
+    last those in crowded ones.
 
     Texts that are NULL or have no words have no shingles and no links. Rows with the same doc_id are the
     same document. Rows without a doc_id are kept and belong to no group.
@@ -245,14 +262,14 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     second = suspects.select(F.col("doc_id").alias("b"), F.col("data").alias("data_b"))
 
     links = groups = None
-    for few, bands in ((True, "band < 5"), (True, "band BETWEEN 5 AND 12"), (True, "band > 12"), (False, "true"),
-                       (False, None)):
-        if bands:
-            pairs = _likely_pairs(members.where(bands), groups, percent / 100, few)
+    for few, places in ((True, "band < 5"), (True, "band BETWEEN 5 AND 12"), (True, "band > 12"),
+                        (False, "shiftright(crowded, band) % 2 = 0"), (False, None)):
+        if places:
+            pairs = _likely_pairs(members.where(places), groups, percent / 100, few)
+            found = pairs.join(second, "b").join(first, "a").mapInArrow(
+                lambda batches: _confirmed(batches, width, percent), "a long, b long").checkpoint()
         else:
-            pairs = _crowded_pairs(members, groups, suspects, width, percent)
-        found = pairs.join(second, "b").join(first, "a").mapInArrow(
-            lambda batches: _confirmed(batches, width, percent), "a long, b long").checkpoint()
+            found = _crowded_links(members, groups, suspects, width, percent).checkpoint()
         links = found if groups is None else found.union(groups.select("id", "component"))
         groups = connected_components(links).checkpoint()
 

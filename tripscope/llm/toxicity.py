@@ -4,9 +4,10 @@ A word counts by the number of different words it follows, so a text copied a hu
 repeated in one breath, weighs no more than once. From each count a fixed discount goes to a distribution
 that both classes share; a word too rare to have evidence of its own is then as likely in one class as in
 the other. A text's statistic is the highest log-likelihood ratio per word among its passages: an insult
-weighs the same in a long text as in a short one.
+weighs the same in a long text as in a short one, which the mean over a whole text would drown.
 
-The models are count-min tables of a fixed size, so they can be sent to every task, whatever the corpus.
+The models learn from a bounded sample of labelled texts. Only words with more contexts than the discount
+carry evidence, so what is sent to every task is bounded by that sample too.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from tripscope.llm.texts import rows_of, text_bytes, word_hashes
 
 DISCOUNT = 3.0
 PASSAGE = 3
-#: Rows and slots of the count-min tables.
-ROWS, SLOTS = 2, 1 << 20
+#: Labelled texts that the models learn from at most.
+MOST_LABELS = 20_000
 #: Width of the steps in which thresholds are tried, and steepness of scores around the threshold.
 STEP, STEEPNESS = 0.02, 6.0
 #: A-Z become a-z, and other ASCII characters than letters and digits end a word.
@@ -35,26 +36,19 @@ def folded_hashes(data: bytes) -> np.ndarray:
     return word_hashes(data.translate(FOLDED).split())
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    """The slot of each word in every row of the tables."""
-    return np.stack([((hashes >> np.uint64(24 * row)) & np.uint64(SLOTS - 1)).astype(np.int64) for row in range(ROWS)])
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Continuation counts in ``tables`` (class, row, slot) and their ``totals`` by class."""
+    """Words by ascending hash, and how much likelier each is in toxic texts, as a logarithm."""
 
-    tables: np.ndarray
-    totals: np.ndarray
-    backoff: np.ndarray
+    words: np.ndarray
+    evidence_of: np.ndarray
 
     def evidence(self, hashes: np.ndarray) -> np.ndarray:
-        """For each word, how much likelier it is in toxic texts, as a logarithm."""
-        places = slots(hashes)
-        counts = np.stack([self.tables[:, row, places[row]] for row in range(ROWS)]).min(axis=0).astype(float)
-        shared = (counts.sum(axis=0) + 1) / (self.totals.sum() + 1)
-        likelihood = np.maximum(counts - DISCOUNT, 0) / self.totals[:, None] + self.backoff[:, None] * shared
-        return np.log(likelihood[1] / self.backoff[1]) - np.log(likelihood[0] / self.backoff[0])
+        """The evidence of each word; 0 for words that the model doesn't know."""
+        if not len(self.words):
+            return np.zeros(len(hashes))
+        places = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[places] == hashes, self.evidence_of[places], 0.0)
 
     def statistic(self, data: bytes) -> float:
         """The highest mean evidence of ``PASSAGE`` words in a row, or of a shorter text; 0 without words."""
@@ -90,18 +84,18 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel | None:
              .mapInArrow(_contexts, "word long, before long, toxic tinyint").distinct()
              .groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
                                   F.count_if(F.col("toxic") == 1).alias("toxic")).checkpoint())
-    discounted = [F.sum(F.least(F.lit(DISCOUNT), c)) for c in ("ordinary", "toxic")]
-    sums = words.agg(F.sum("ordinary"), F.sum("toxic"), *discounted).first()
+    classes = ("ordinary", "toxic")
+    sums = words.agg(*[F.sum(c) for c in classes], *[F.sum(F.least(F.lit(DISCOUNT), c)) for c in classes]).first()
     if not sums[0] or not sums[1]:
         return None
-    tables = np.zeros((2, ROWS, SLOTS), np.int32)
-    for row in range(ROWS):
-        slot = F.shiftrightunsigned("word", 24 * row).bitwiseAND(SLOTS - 1)
-        found = words.groupBy(slot.alias("slot")).agg(F.sum("ordinary").cast("int"), F.sum("toxic").cast("int")).toArrow()
-        places = found.column(0).to_numpy()
-        tables[:, row, places] = found.column(1).to_numpy(), found.column(2).to_numpy()
-    totals = np.array(sums[:2], float)
-    return ToxicityModel(tables, totals, np.array(sums[2:], float) / totals)
+    totals, backoff = sums[:2], [sums[2] / sums[0], sums[3] / sums[1]]
+    shared = (F.col("ordinary") + F.col("toxic") + 1) / (sum(totals) + 1)
+    ordinary, toxic = (F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total / share + shared)
+                       for c, total, share in zip(classes, totals, backoff))
+    known = words.where((F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT)).select("word", toxic - ordinary).toArrow()
+    hashes = known.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return ToxicityModel(hashes[order], known.column(1).to_numpy()[order])
 
 
 def _statistics(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
@@ -126,15 +120,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS) -> DataFrame:
     """A toxicity score from 0 to 1 for every document; from 0.5 on, ``predicted`` is 1.
 
-    Only labels of documents outside the held-out fifth are learnt from, and only texts are scored. NULL
+    Only labels of documents outside the held-out fifth are learnt from, ``most_labels`` of them at most,
+    drawn by the hash of doc_id. Only texts are scored, and all of them whole. NULL
     texts count as empty; rows that repeat get the same score. Labels that are NULL or other than 0 and 1
     are left out. If a class has no labelled words, every score is 0.
     """
     texts = documents.select("doc_id", text_bytes().alias("data"))
-    learnt = labels.where("toxic IN (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    learnt = (labels.where("toxic IN (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_labels))
     model = fit_toxicity(texts.join(learnt, "doc_id"))
     answer = [held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")]
     if model is None:
