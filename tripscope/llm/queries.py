@@ -20,6 +20,10 @@ from tripscope.session import checkpoint_root
 URL_RULES = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"),
              urls.Rule("block", "example.com", "/de/"), urls.Rule("allow", "org", "/fr/")]
 
+#: As many documents, and as much attention cost, as 2,048 tokens can have: they weigh in the choice of a
+#: sequence without ruling one out.
+SEQUENCE = packing.Capacity(tokens=2048, documents=2048, attention=2048 ** 2)
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     checkpoint_root(spark)
@@ -32,7 +36,7 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in sequences of 2,048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(), SEQUENCE)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
