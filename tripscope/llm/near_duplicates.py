@@ -242,7 +242,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     Documents are linked if their sets of ``width``-word shingles share at least ``percent`` hundredths of
     their union. ``component_id`` is the smallest doc_id that links reach, and ``kept`` marks its document.
-    Equal sets are sketched as one. In three rounds, a few likely links of each document are confirmed, which
+    Equal sets are sketched as one. In two rounds, a few likely links of each document are confirmed, which
     joins most groups; then all likely pairs of different groups are confirmed, first those in small buckets,
     last those in crowded ones.
 
@@ -261,17 +261,18 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     first = suspects.select(F.col("doc_id").alias("a"), F.col("data").alias("data_a"))
     second = suspects.select(F.col("doc_id").alias("b"), F.col("data").alias("data_b"))
 
-    links = groups = None
-    for few, places in ((True, "band < 5"), (True, "band BETWEEN 5 AND 12"), (True, "band > 12"),
-                        (False, "shiftright(crowded, band) % 2 = 0"), (False, None)):
-        if places:
-            pairs = _likely_pairs(members.where(places), groups, percent / 100, few)
-            found = pairs.join(second, "b").join(first, "a").mapInArrow(
-                lambda batches: _confirmed(batches, width, percent), "a long, b long").checkpoint()
-        else:
-            found = _crowded_links(members, groups, suspects, width, percent).checkpoint()
-        links = found if groups is None else found.union(groups.select("id", "component"))
-        groups = connected_components(links).checkpoint()
+    def confirmed(places: str, groups: DataFrame | None, few: bool) -> DataFrame:
+        pairs = _likely_pairs(members.where(places), groups, percent / 100, few)
+        return pairs.join(second, "b").join(first, "a").mapInArrow(
+            lambda batches: _confirmed(batches, width, percent), "a long, b long").checkpoint()
+
+    groups = connected_components(confirmed("band < 5", None, few=True)).checkpoint()
+    links = confirmed("band >= 5", groups, few=True).union(groups.select("id", "component"))
+    groups = connected_components(links).checkpoint()
+    links = (confirmed("shiftright(crowded, band) % 2 = 0", groups, few=False)
+             .union(_crowded_links(members, groups, suspects, width, percent).checkpoint())
+             .union(groups.select("id", "component")))
+    groups = connected_components(links).checkpoint()
 
     copies = sets.where("copies > 1").select("set_key", F.col("id").alias("copy_of"))
     return (sketches.join(copies, "set_key", "left").withColumn("id", F.coalesce("copy_of", "doc_id"))
