@@ -111,6 +111,18 @@ def test_quality_counts_and_thresholds(spark):
     assert not verdicts[1000].kept and not verdicts[1000].base_failed and verdicts[1001].base_failed
 
 
+def test_quality_follows_the_habits_of_a_source(spark):
+    """The same text is unusual among plain texts and usual where all texts are full of symbols."""
+    marked = " ".join(w + "$" * (i % 2) for i, w in enumerate(words(200, 5)))
+    rows = [(i, " ".join(words(100, i)), "en", "news") for i in range(250)]
+    rows += [(1000 + i, " ".join(w + "#" * (j % 3 != i % 2) for j, w in enumerate(words(100, i))), "en", "code")
+             for i in range(250)]
+    rows += [(2000, marked, "en", "news"), (2001, marked, "en", "code")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rejected = {row.doc_id for row in quality.judge_quality(table).where("NOT kept").collect()}
+    assert rejected == {2000}
+
+
 def test_toxicity_on_held_out_documents(spark):
     draw = random.Random(3)
     rows = []
@@ -156,6 +168,31 @@ def test_repeated_line_blocks_stay_once(spark):
     assert rows[1][1].startswith("\n".join(found[2].text.split("\n")[:5]))
 
 
+def test_lines_that_one_text_repeats_stay_once(spark):
+    notice = [" ".join(words(6, i)) for i in range(3)]
+    text = "\n".join([*notice, "one", *notice, "two", "three", *notice])
+    found = lines.remove_repeated_chunks(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string"))
+    assert [tuple(row) for row in found.collect()] == [(1, "\n".join([*notice, "one", "two", "three"]), 6)] * 2
+
+
+def test_short_line_blocks_go_wherever_they_stand(spark):
+    """Blocks of 3 to 30 lines, each in two documents between lines of their own."""
+    def lines_of(seed: int, count: int) -> list[str]:
+        return [" ".join(words(5, 100 * seed + i)) for i in range(count)]
+
+    blocks = {i: lines_of(10_000 + i, size) for i, size in enumerate([3] * 30 + [5] * 20 + [10] * 10 + [30] * 5)}
+    own = {i: (lines_of(i, 1 + i % 4), lines_of(500 + i, 2)) for i in range(2 * len(blocks))}
+    rows = [(i, "\n".join([*own[i][0], *blocks[i % len(blocks)], *own[i][1]]), 1, 2) for i in own]
+    table = spark.createDataFrame(rows, "doc_id long, text string, text_key int, Removed_Lines int")
+    found = {row.doc_id: row for row in lines.remove_repeated_chunks(table).collect()}
+    assert set(table.columns) - set(lines.remove_repeated_chunks(table).columns) == {"text_key", "Removed_Lines"}
+    assert all(found[i].text == rows[i][1] for i in blocks)
+    for size in (3, 5, 10, 30):
+        later = [i + len(blocks) for i in blocks if len(blocks[i]) == size]
+        assert sum(found[i].removed_lines for i in later) >= 0.9 * size * len(later)
+    assert all(found[i].text.split("\n") in ([*own[i][0], *own[i][1]], rows[i][1].split("\n")) for i in own)
+
+
 def test_segmentations_differ_and_decode_to_the_text(documents):
     model = tokenizer_file("piece_bpe_32k.model")
     found = segmentation.decode_pieces(segmentation.sample_segmentations(documents.dropDuplicates(["doc_id"]), model, k=3), model)

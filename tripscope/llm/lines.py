@@ -1,15 +1,17 @@
 """Removal of line blocks that documents share, such as menus, notices and signatures.
 
-Each text is cut into chunks of lines where a rolling hash over the last lines says so, not at fixed
-counts, so a block keeps its boundaries wherever it stands in a text. A chunk of several lines that
-occurs again anywhere in the corpus stays at its first place only. Hashes only nominate chunks; they
-are removed once their bytes have been compared.
+A rolling hash over the last lines of a text says where a boundary lies, so a block has the same boundaries
+wherever it stands. Boundaries are dense, and even a block of three lines nearly always has one. Documents
+whose boundaries occur again somewhere are looked at line by line: from a boundary, a repeated chunk grows in
+both directions for as long as each line and its neighbour stand side by side at an earlier place too. There
+the block stays. Hashes only nominate documents; lines are removed once their bytes have been compared.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,68 +20,70 @@ from xxhash import xxh3_64_intdigest
 
 from tripscope.llm.texts import rows_of, text_bytes, without_clashes
 
-#: Lines that the rolling hash sees, and the mean number of lines from one boundary to the next.
-WINDOW = 2
-MEAN_LINES = 4
-#: Lines and bytes that a chunk needs before it can be removed.
-LEAST_LINES = 2
+#: Of so many places between lines, one is no boundary.
+SPARED = 4
+#: Bytes that a chunk needs before it can be removed; it always has two lines with text.
 LEAST_BYTES = 40
 
-MASK = (1 << 64) - 1
 
+def neighbours(data: bytes) -> list[tuple[int, int, bytes]]:
+    """Every line with text and the next such line: their numbers and both lines as one text."""
+    lines = data.split(b"\n")
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    return [(first, second, lines[first] + b"\n" + lines[second]) for first, second in pairwise(filled)]
 
-def line_chunks(data: bytes, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> list[list[bytes]]:
-    """The lines of a text in chunks whose boundaries depend on the ``window`` lines before them."""
-    chunks, chunk, recent = [], [], []
-    for line in data.split(b"\n"):
-        chunk.append(line)
-        recent = [*recent, xxh3_64_intdigest(line)][-window:]
-        rolled = 0
-        for value in recent:
-            rolled = (rolled * 0x9E3779B97F4A7C15 + value) & MASK
-        if (rolled >> 32) % mean_lines == 0:
-            chunks.append(chunk)
-            chunk = []
-    return [*chunks, chunk] if chunk else chunks
 
+def boundaries(data: bytes) -> Counter[int]:
+    """The hashes of the lines at the boundaries of a text, and how often each occurs."""
+    rolled = Counter(xxh3_64_intdigest(both) for _, _, both in neighbours(data))
+    return Counter({value: times for value, times in rolled.items() if (value >> 32) % SPARED})
 
-def _removable(chunk: list[bytes]) -> bool:
-    return sum(bool(line.strip()) for line in chunk) >= LEAST_LINES and sum(map(len, chunk)) >= LEAST_BYTES
 
+def chunks(spans: list[tuple[int, int]], lines: list[bytes]) -> list[tuple[int, int]]:
+    """First and last line of the chunks that repeated neighbours make up, without too small ones."""
+    found: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if found and first <= found[-1][1]:
+            found[-1] = found[-1][0], max(last, found[-1][1])
+        else:
+            found.append((first, last))
+    return [(first, last) for first, last in found if sum(map(len, lines[first:last + 1])) >= LEAST_BYTES]
 
-def _chunks(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
-    """The chunks that could be removed; with text, those that the column ``numbers`` names."""
+
+def _boundary_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [boundaries(data) for (data,) in rows_of(batch, "data")]
+        rows = pa.array([row for row, hashes in enumerate(found) for _ in hashes], pa.int64())
+        values = pa.array([value - (1 << 63) for hashes in found for value in hashes], pa.int64())
+        times = pa.array([count for hashes in found for count in hashes.values()], pa.int32())
+        yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "text_key"]).take(rows).columns, values, times],
+                                         names=["doc_id", "text_key", "boundary", "times"])
+
+
+def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, numbers, digests, texts = [], [], [], []
-        for row, values in enumerate(rows_of(batch, "data", *["numbers"] * with_text)):
-            for number, chunk in enumerate(line_chunks(values[0])):
-                if number in values[1] if with_text else _removable(chunk):
-                    text = b"\n".join(chunk)
-                    rows.append(row)
-                    numbers.append(number)
-                    digests.append(xxh3_64_intdigest(text) - (1 << 63))
-                    texts.append(text)
-        found = batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64()))
-        columns = [*found.columns, pa.array(numbers, pa.int32()), pa.array(digests, pa.int64())]
-        names = ["doc_id", "text_key", "number", "digest"]
-        if with_text:
-            columns, names = [*columns, pa.array(texts, pa.binary())], [*names, "chunk"]
-        yield pa.RecordBatch.from_arrays(columns, names=names)
+        found = [(row, *pair) for row, (data,) in enumerate(rows_of(batch, "data")) for pair in neighbours(data)]
+        rows, first, last, lines = zip(*found) if found else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [*batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64())).columns,
+             pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(lines, pa.binary())],
+            names=["doc_id", "text_key", "first", "last", "lines"])
 
 
 def _without_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
-        for text, numbers in rows_of(batch, "text", "numbers"):
-            dropped = set(numbers or ())
-            if dropped:
-                chunks = list(enumerate(line_chunks(text.encode())))
-                text = b"\n".join(x for i, chunk in chunks if i not in dropped for x in chunk).decode()
-                removed.append(sum(len(chunk) for i, chunk in chunks if i in dropped))
-            else:
-                removed.append(0)
+        for text, spans in rows_of(batch, "text", "spans"):
+            count = 0
+            if spans:
+                lines = text.encode().split(b"\n")
+                for first, last in reversed(chunks([(s["first"], s["last"]) for s in spans], lines)):
+                    del lines[first:last + 1]
+                    count += last + 1 - first
+                text = b"\n".join(lines).decode()
             texts.append(text)
-        rest = batch.drop_columns(["text", "numbers"])
+            removed.append(count)
+        rest = batch.drop_columns(["text", "spans"])
         yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                                          names=[*rest.schema.names, "text", "removed_lines"])
 
@@ -87,30 +91,30 @@ def _without_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     """``documents`` without line chunks that stand earlier in the corpus, and ``removed_lines``.
 
-    The first place is the one with the smallest doc_id, then the earliest chunk. NULL texts stay
-    NULL. Rows that are equal in doc_id and text are one document and are treated alike. Rows without
-    a doc_id are returned as they are. A column called ``removed_lines`` is replaced.
+    Earlier is what has the smaller doc_id or, in the same text, comes first; every line keeps one place at
+    least. Lines without text count as part of a chunk only between its other lines. NULL texts stay NULL.
+    Rows that are equal in doc_id and text are one document and are treated alike. Rows without a doc_id are
+    returned as they are. A column called ``removed_lines`` is replaced, and columns called ``text_key`` or
+    ``spans`` are left out, as the removal needs the names.
     """
-    kind = dict(documents.dtypes)["doc_id"]
     key = ["doc_id", "text_key"]
-    chunk_type = f"doc_id {kind}, text_key long, number int, digest long"
+    keys = f"doc_id {dict(documents.dtypes)['doc_id']}, text_key long"
     texts = (documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
              .select("doc_id", F.xxhash64("text").alias("text_key"), text_bytes().alias("data")))
-    chunks = texts.mapInArrow(partial(_chunks, with_text=False), chunk_type).checkpoint()
-    repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    nominated = chunks.join(repeated, "digest").groupBy(key).agg(F.collect_set("number").alias("numbers"))
-
-    places = texts.join(nominated, key).mapInArrow(partial(_chunks, with_text=True), f"{chunk_type}, chunk binary")
-    places = places.checkpoint()
-    place = F.struct("doc_id", "number")
-    first = places.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
-    later = (places.join(first, ["digest", "chunk"]).where(place != F.col("first"))
-             .groupBy(key).agg(F.collect_set("number").alias("numbers")))
-
-    rest = without_clashes(documents, "removed_lines", "text_key", "numbers")
+    places = texts.mapInArrow(_boundary_rows, f"{keys}, boundary long, times int").distinct().checkpoint()
+    repeated = places.groupBy("boundary").agg(F.sum("times").alias("times")).where("times > 1").select("boundary")
+    nominated = places.join(repeated, "boundary", "left_semi").select(key).distinct()
+    pairs = texts.join(nominated, key, "left_semi").dropDuplicates(key).mapInArrow(
+        _neighbour_rows, f"{keys}, first int, last int, lines binary").checkpoint()
+    place = F.struct("doc_id", "text_key", "first")
+    earliest = pairs.groupBy("lines").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    later = (pairs.join(earliest, "lines").where(place != F.col("earliest"))
+             .groupBy(key).agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+
+    rest = without_clashes(documents, "removed_lines", "text_key", "spans")
     marked = rest.withColumn("text_key", F.xxhash64("text")).join(later, key, "left").drop("text_key")
     order = [c for c in rest.columns if c != "text"]
     types = ", ".join(f"`{c}` {t}" for c, t in rest.select(order).dtypes)
-    return (marked.select(*order, "text", "numbers")
+    return (marked.select(*order, "text", "spans")
             .mapInArrow(_without_chunks, f"{types}, text string, removed_lines long")
             .select(*rest.columns, "removed_lines"))

@@ -1,9 +1,10 @@
 """Quality rules whose thresholds follow each language and source.
 
-Fixed cutoffs judge a forum like a newspaper. Here every text gets a few measures, quantile
-sketches of them are kept per language and source, and a text is rejected where a measure lies far
-outside what is usual there. Sketches merge: those of a language's sources give the language's own,
-which stands in where a source has too few texts, and all languages together stand in for a rare one.
+Fixed cutoffs judge a forum like a newspaper. Here every text gets a few rates, such as symbols per word,
+and quantile sketches of them are kept per language and source. They alone say which rate is still usual
+there; a text is rejected if it has more of something than that rate and chance explain. Sketches merge:
+those of a language's sources give the language's own, which stands in where a source has too few texts, and
+all languages together stand in for a rare one.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 CONTINUED = bytes(range(0x80, 0xC0))
 MIN_WORDS = 50
-#: measure -> the least distance above the median that can count as unusual
-MEASURES = {"symbols_per_word": 0.15, "capitals_per_char": 0.2, "repeat_share": 0.3, "dup_lines_per_word": 0.1}
-#: A measure is unusual beyond this many spans between the median and the upper quantile.
+#: What is counted -> what it is measured against, and the quantile up to which texts are surely usual. It is
+#: higher for what most sound texts lack.
+RATES = {"n_symbols": ("n_words", 0.75), "n_capitals": ("word_chars", 0.75),
+         "n_repeat_words": ("n_words", 0.95), "n_dup_lines": ("n_words", 0.98)}
+#: Rates stay usual up to so many times the distance between the median and that quantile beyond it.
 SPANS = 4.0
-UPPER = 0.75
+#: Standard deviations by which chance may lift a count above the usual.
+CHANCE = 3.0
 #: Texts that a language and source need for thresholds of their own.
 MIN_TEXTS = 200
 
@@ -69,27 +73,19 @@ def measured(documents: DataFrame) -> DataFrame:
         _count_batches, f"doc_id {kinds['doc_id']}, lang string, source string, {COUNTS}")
 
 
-def _measures() -> dict[str, Column]:
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    return {"symbols_per_word": F.col("n_symbols") / words,
-            "capitals_per_char": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
-            "repeat_share": F.col("n_repeat_words") / words,
-            "dup_lines_per_word": F.col("n_dup_lines") / words}
-
-
 def thresholds(counts: DataFrame) -> DataFrame:
-    """Per language and source, the highest value of each measure that still counts as usual."""
-    measures = _measures()
+    """Per language and source, the highest rate of everything in ``RATES`` that is still usual."""
     sketches = counts.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count("*").alias("texts"),
-        *[F.kll_sketch_agg_double(value).alias(name) for name, value in measures.items()])
-    merged = [F.kll_merge_agg_double(name).alias(name) for name in measures]
+        *[F.kll_sketch_agg_double(F.col(name) / F.greatest(F.col(size), F.lit(1))).alias(name)
+          for name, (size, _) in RATES.items()])
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in RATES]
 
     def limits(groups: DataFrame, prefix: str) -> list[Column]:
         found = []
-        for name, least in MEASURES.items():
-            middle, upper = (F.kll_sketch_get_quantile_double(groups[name], F.lit(q)) for q in (0.5, UPPER))
-            found.append((middle + F.greatest(F.lit(least), SPANS * (upper - middle))).alias(f"{prefix}{name}"))
+        for name, (_, usual) in RATES.items():
+            middle, upper = (F.kll_sketch_get_quantile_double(groups[name], F.lit(q)) for q in (0.5, usual))
+            found.append((upper + SPANS * (upper - middle)).alias(f"{prefix}{name}"))
         return found
 
     language = sketches.groupBy("lang").agg(F.sum("texts").alias("texts"), *merged)
@@ -102,15 +98,15 @@ def thresholds(counts: DataFrame) -> DataFrame:
             .select(own.lang.alias("of_lang"), own.source.alias("of_source"), *[
                 F.when(F.col("own_texts") >= MIN_TEXTS, F.col(f"own_{name}"))
                 .when(F.col("lang_texts") >= MIN_TEXTS, F.col(f"lang_{name}"))
-                .otherwise(F.col(f"all_{name}")).alias(f"most_{name}") for name in measures]))
+                .otherwise(F.col(f"all_{name}")).alias(f"most_{name}") for name in RATES]))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Counts and verdict of every document.
 
     ``base_failed`` marks texts of under 50 words and texts more than half of whose words lie in
-    repeated 3-word windows. The others are kept unless a measure exceeds the threshold of their
-    language and source. NULL texts count as empty, NULL languages and sources form groups of their
+    repeated 3-word windows. The others are kept unless they have more symbols, capitals, repeated words
+    or repeated lines than the usual rate of their language and source explains. NULL texts count as empty, NULL languages and sources form groups of their
     own, and repeated rows each get their row.
     """
     counts = measured(documents).withColumn(
@@ -118,8 +114,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     counts = counts.checkpoint()
     usual = thresholds(counts)
     within = F.lit(True)
-    for name, value in _measures().items():
-        within = within & (value <= F.coalesce(F.col(f"most_{name}"), F.lit(float("inf"))))
+    for name, (size, _) in RATES.items():
+        usual_count = F.col(f"most_{name}") * F.col(size)
+        most = usual_count + CHANCE * F.sqrt(usual_count + CHANCE ** 2)
+        within = within & (F.col(name) <= F.coalesce(most, F.lit(float("inf"))))
     return (counts.join(usual, counts.lang.eqNullSafe(usual.of_lang) & counts.source.eqNullSafe(usual.of_source),
                         "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
