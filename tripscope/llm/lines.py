@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tripscope.llm.texts import rows_of, text_bytes, without_clashes
+from tripscope.llm.texts import rows_of, text_bytes, unpacked, with_packed_data, without_clashes
 
 #: Of so many places between lines, one is no boundary.
 SPARED = 4
@@ -33,10 +33,26 @@ def neighbours(data: bytes) -> list[tuple[int, int, bytes]]:
     return [(first, second, lines[first] + b"\n" + lines[second]) for first, second in pairwise(filled)]
 
 
+def boundary(both: bytes) -> int | None:
+    """The hash of two neighbouring lines if there is a boundary."""
+    value = xxh3_64_intdigest(both)
+    return value - (1 << 63) if (value >> 32) % SPARED else None
+
+
 def boundaries(data: bytes) -> Counter[int]:
-    """The hashes of the lines at the boundaries of a text, and how often each occurs."""
-    rolled = Counter(xxh3_64_intdigest(both) for _, _, both in neighbours(data))
-    return Counter({value: times for value, times in rolled.items() if (value >> 32) % SPARED})
+    """The boundaries of a text, and how often each occurs."""
+    found = Counter(boundary(both) for _, _, both in neighbours(data))
+    del found[None]
+    return found
+
+
+def candidates(data: bytes, repeated: set[int]) -> Iterator[tuple[int, int, bytes]]:
+    """The neighbours that may stand elsewhere too: repeated boundaries, and what lies between them and others."""
+    marked = [(pair, boundary(pair[2])) for pair in neighbours(data)]
+    for is_own, run in groupby(marked, key=lambda x: x[1] is not None and x[1] not in repeated):
+        run = list(run)
+        if not is_own and any(value is not None for _, value in run):
+            yield from (pair for pair, _ in run)
 
 
 def chunks(spans: list[tuple[int, int]], lines: list[bytes]) -> list[tuple[int, int]]:
@@ -54,7 +70,7 @@ def _boundary_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         found = [boundaries(data) for (data,) in rows_of(batch, "data")]
         rows = pa.array([row for row, hashes in enumerate(found) for _ in hashes], pa.int64())
-        values = pa.array([value - (1 << 63) for hashes in found for value in hashes], pa.int64())
+        values = pa.array([value for hashes in found for value in hashes], pa.int64())
         times = pa.array([count for hashes in found for count in hashes.values()], pa.int32())
         yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "text_key"]).take(rows).columns, values, times],
                                          names=["doc_id", "text_key", "boundary", "times"])
@@ -62,7 +78,8 @@ def _boundary_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(row, *pair) for row, (data,) in enumerate(rows_of(batch, "data")) for pair in neighbours(data)]
+        found = [(row, *pair) for row, (data, repeated) in enumerate(rows_of(batch, "data", "repeated"))
+                 for pair in candidates(unpacked(data), set(repeated))]
         rows, first, last, lines = zip(*found) if found else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
             [*batch.select(["doc_id", "text_key"]).take(pa.array(rows, pa.int64())).columns,
@@ -103,8 +120,9 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
              .select("doc_id", F.xxhash64("text").alias("text_key"), text_bytes().alias("data")))
     places = texts.mapInArrow(_boundary_rows, f"{keys}, boundary long, times int").distinct().checkpoint()
     repeated = places.groupBy("boundary").agg(F.sum("times").alias("times")).where("times > 1").select("boundary")
-    nominated = places.join(repeated, "boundary", "left_semi").select(key).distinct()
-    pairs = texts.join(nominated, key, "left_semi").dropDuplicates(key).mapInArrow(
+    nominated = places.join(repeated, "boundary", "left_semi").groupBy(key).agg(F.collect_list("boundary").alias("repeated"))
+    packed = texts.mapInArrow(with_packed_data, f"{keys}, data binary")
+    pairs = packed.join(nominated, key).dropDuplicates(key).mapInArrow(
         _neighbour_rows, f"{keys}, first int, last int, lines binary").checkpoint()
     place = F.struct("doc_id", "text_key", "first")
     earliest = pairs.groupBy("lines").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).where("times > 1")

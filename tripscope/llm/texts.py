@@ -24,6 +24,22 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def packed(data: bytes) -> bytes:
+    """A text compressed behind its length, for tables that are written and shuffled several times."""
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+
+
+def with_packed_data(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with their last column, ``data``, packed."""
+    for batch in batches:
+        data = pa.array([packed(data) for (data,) in rows_of(batch, "data")], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], data], names=batch.schema.names)
+
+
 def rows_of(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     """The rows of an Arrow batch, one Python value at a time."""
     columns = [batch.column(batch.schema.get_field_index(name)) for name in names]
