@@ -7,8 +7,8 @@ range and cluster count, not by the data, so windows over it are small.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,6 +128,34 @@ def caught_trips(grid: DataFrame, choices: Mapping[str, str], k: int = 3) -> Dat
     return caught.groupBy("hour").agg(*[F.sum(name).alias(name) for name in ("n_trips", *choices)])
 
 
+def forecast_hours(recorded: DataFrame, predict: Callable[[DataFrame], DataFrame], start: datetime,
+                   hours: int = 24) -> DataFrame:
+    """Trips per cluster for the ``hours`` clock hours from ``start`` on, each built on the forecast before.
+
+    ``recorded`` has pickup_cluster, hour_start and n_trips of the day before ``start``. ``predict`` appends
+    predicted_trips to feature rows. ``lag_24`` is the recorded count a day earlier, so there are 24 hours at
+    most; ``lag_1`` is the recorded count for the first hour, then the forecast for the hour before. Each hour
+    has one row per cluster, so the driver passes on a handful of numbers.
+    """
+    if not 1 <= hours <= 24:
+        raise ValueError("forecasts reach from 1 to 24 hours ahead")
+    spark, first = recorded.sparkSession, start - timedelta(hours=24)
+    day = recorded.where((F.col("hour_start") >= ntz(first)) & (F.col("hour_start") < ntz(start)))
+    counts = {(row.hour_start, row.pickup_cluster): float(row.n_trips) for row in day.collect()}
+    latest = {cluster: count for (hour, cluster), count in counts.items() if hour == start - timedelta(hours=1)}
+    rows = []
+    for step in range(hours):
+        moment = start + timedelta(hours=step)
+        known = [(moment, cluster, before, counts[moment - timedelta(hours=24), cluster]) for cluster, before in latest.items()]
+        asked = spark.createDataFrame(known, "hour_start timestamp_ntz, pickup_cluster int, lag_1 double, lag_24 double")
+        hour = pickup_hour("hour_start")
+        asked = asked.withColumns({"hour": hour, "day_of_week": day_of_week("hour_start"), "is_peak_hour": is_peak_hour(hour)})
+        latest = {row.pickup_cluster: row.predicted_trips for row in predict(asked).collect()}
+        rows += [(*row, latest[row[1]]) for row in known]
+    found = spark.createDataFrame(rows, "hour_start timestamp_ntz, pickup_cluster int, lag_1 double, lag_24 double, predicted_trips double")
+    return top_k(found, ["hour_start"], "predicted_trips", "pickup_cluster", len(latest))
+
+
 def top_clusters_per_hour(df: DataFrame, k: int = 3, ts: str = "tpep_pickup_datetime",
                           zone: str = "PULocationID") -> DataFrame:
     """For each hour of day, the ``k`` clusters with the most trips."""

@@ -7,9 +7,9 @@ model is Degraded, and must be retrained, when R squared falls below a floor.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.predicates import nan_to_null
@@ -125,3 +125,23 @@ def drift_report(drift: DataFrame) -> DataFrame:
     explanation = F.when(F.size("drifted_features") == 0, F.lit("No feature mean moved beyond the drift threshold"))\
         .otherwise(F.concat(F.lit("Drift detected: "), F.array_join("_details", "; ")))
     return agg.select("drift_detected", "drifted_features", explanation.alias("drift_explanation"))
+
+
+def error_slices(scored: DataFrame, dimensions: Mapping[str, Column], label: str = "total_amount",
+                 prediction: str = "prediction", by: str = "file_month") -> DataFrame:
+    """Where a model goes wrong: error of each slice of every dimension, and its share of the squared error.
+
+    Returns ``by``, dimension, slice (a number; NULL is a slice of its own), n_rows, bias, rmse and
+    error_share (NULL if the group has no error). Rows are summed up once by all dimensions together; only
+    that far smaller table is repeated for each of them.
+    """
+    error = F.col(prediction) - F.col(label)
+    cells = scored.groupBy(by, *[value.cast("double").alias(name) for name, value in dimensions.items()]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(error).alias("e"), F.sum(error * error).alias("ee"))
+    sliced = cells.select(by, "n", "e", "ee", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("slice")) for name in dimensions])))
+    slices = sliced.groupBy(by, "dimension", "slice").agg(*[F.sum(name).alias(name) for name in ("n", "e", "ee")])
+    total = F.sum("ee").over(Window.partitionBy(by, "dimension"))
+    return slices.select(by, "dimension", "slice", F.col("n").alias("n_rows"), (F.col("e") / F.col("n")).alias("bias"),
+                         F.sqrt(F.col("ee") / F.col("n")).alias("rmse"),
+                         F.when(total > 0, F.col("ee") / total).alias("error_share"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope import jobs
+from tripscope.operators.trip_history import TripHistory
 from tripscope.session import work_dir
 from tripscope.sources.tables import legacy_trips, yellow_trips
 
@@ -22,3 +23,11 @@ def export_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_monthly_trips(spark: SparkSession, folder: str, months=None) -> DataFrame:
     """Zone trips written to a table partitioned by month; one summary row per month written."""
     return jobs.ingest_months(yellow_trips(spark, folder), work_dir(spark, "trips_table"), months)
+
+
+def merge_trip_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip of all monthly deliveries once, in the month it took place; misdated trips are set aside."""
+    trips = yellow_trips(spark, folder)
+    history = TripHistory(spark, work_dir(spark, "trip_history"), trips.schema)
+    history.merge(trips)
+    return history.trips()

@@ -6,6 +6,9 @@ Queries that score take the path of a saved model and train none; a path without
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +17,17 @@ from tripscope.functions.predicates import is_number, nan_to_null
 from tripscope.functions.requests import validate_requests
 from tripscope.operators import demand, forest
 from tripscope.operators.joins import join_small
+from tripscope.operators.model_choice import candidate_errors, fit_candidates
 from tripscope.operators.monitoring import r_squared
 from tripscope.plans.features import GRID_END, GRID_START
 from tripscope.rules import DEMAND_FEATURES
+from tripscope.serving import ModelStore
 from tripscope.session import work_dir
 from tripscope.sources.tables import demand_requests, yellow_trips
 
 TRAIN_MONTH = "2024-01"
 SCORE_MONTH = "2024-02"
+TEST_MONTH = "2024-03"
 #: The month whose requests and hourly forecasts are checked against what happened.
 LIVE_MONTH = GRID_START.replace(month=3)
 
@@ -154,3 +160,30 @@ def evaluate_hourly_recommendations(spark: SparkSession, folder: str, model_path
     live = _hourly_grid(spark, folder).filter(F.col("hour_start") >= demand.ntz(LIVE_MONTH))
     scored = forest.predict_with(forest.load_model(model_path), live, output="predicted_trips")
     return demand.caught_trips(scored, {"n_recommended": "predicted_trips", "n_naive": "lag_24", "n_best": "n_trips"}, k)
+
+
+def forecast_coming_day(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Trips per cluster for each hour of the day after the last recorded one, the busiest cluster first."""
+    model, start = forest.load_model(model_path), GRID_END + timedelta(hours=1)
+    forecast = demand.forecast_hours(_hourly_grid(spark, folder), lambda rows: forest.predict_with(model, rows, "predicted_trips"), start)
+    return forecast.select("hour_start", "pickup_cluster", "lag_1", "lag_24", "predicted_trips", "rank")
+
+
+def choose_demand_model(spark: SparkSession, folder: str, depths: Sequence[int] = (5, 10, 15)) -> DataFrame:
+    """Errors of several demand models on the month after training and on a third; the best on the former is
+    put in service."""
+    months = [TRAIN_MONTH, SCORE_MONTH, TEST_MONTH]
+    rows = demand.demand_features(yellow_trips(spark, folder).filter(F.col("file_month").isin(months))).checkpoint()
+    candidates = fit_candidates(rows.filter(F.col("file_month") == TRAIN_MONTH), depths)
+    # One row per month and candidate.
+    errors = {(row.file_month, row.candidate): row.rmse for row in candidate_errors(
+        rows.filter(F.col("file_month") != TRAIN_MONTH), candidates).collect()}
+    judged = [name for name in candidates if errors.get((SCORE_MONTH, name)) is not None]
+    if not judged:
+        raise ValueError(f"no labelled trips in {SCORE_MONTH} to choose by")
+    best = min(judged, key=lambda name: errors[SCORE_MONTH, name])
+    store = ModelStore(spark, work_dir(spark, "chosen_demand_model"))
+    store.put_in_service(best, lambda path: forest.save_model(candidates[best], path))
+    return spark.createDataFrame(
+        [(name, errors[SCORE_MONTH, name], errors.get((TEST_MONTH, name)), name == best) for name in candidates],
+        "candidate string, choice_rmse double, test_rmse double, chosen boolean")

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tripscope import jobs
+from tripscope.functions.calendar import pickup_cluster, pickup_hour
 from tripscope.operators import monitoring
 from tripscope.operators.forest import load_model, save_model
 from tripscope.operators.joins import join_small
@@ -109,6 +110,15 @@ def train_on_feature_plan(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_planned(load_model(path), trips)
 
 
+def explain_model_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the baseline model goes wrong in each month: by hour, pickup cluster, payment type, rate code and
+    whole miles."""
+    scored = predict(_rows(spark, folder), _baseline_model(spark, folder))
+    return monitoring.error_slices(scored, {
+        "hour": pickup_hour(), "pickup_cluster": pickup_cluster(), "payment_type": F.col("payment_type"),
+        "RatecodeID": F.col("RatecodeID"), "miles": F.floor("trip_distance")})
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline and current means of the four model columns and their drift flags."""
     return monitoring.feature_drift(_rows(spark, folder), MODEL_COLUMNS, BASELINE, CURRENT)
