@@ -31,8 +31,6 @@ from tripscope.sources.tables import check_schema
 
 log = logging.getLogger("tripscope")
 
-LONG_SCHEMA = "file_month string, section string, feature string, key string, value double"
-
 
 # ---------------------------------------------------------------- quarantine
 
@@ -70,13 +68,19 @@ class Profile:
     """The profile of cleaned months: every section as its own DataFrame."""
 
     scalars: DataFrame       # (file_month, section, feature, key, value): counts, summaries, quantiles, quality, correlations
-    groups: DataFrame        # (file_month, section, feature, key, value): hourly, weekday and value counts
-    preview: DataFrame       # first rows of each month in pickup order
+    groups: DataFrame        # (file_month, section, feature, key, value): hourly counts and fares, weekday and value counts
+    preview: DataFrame       # first rows of each month in pickup order, with their place
     reconcile: DataFrame     # first complete rows: total_amount beside fare + tip
     schema: DataFrame        # (position, feature, data_type)
 
     def as_long_table(self) -> DataFrame:
-        return self.scalars.unionByName(self.groups)
+        """Every statistic as a row with its ``value``, and every field of the preview as a row with its
+        ``text`` (section ``preview``, the row's place as key)."""
+        fields = [F.struct(F.lit(c).alias("feature"), F.col("place").cast("string").alias("key"),
+                           F.lit(None).cast("double").alias("value"), F.col(c).cast("string").alias("text"))
+                  for c in self.preview.columns if c not in ("file_month", "place")]
+        preview = self.preview.select("file_month", F.lit("preview").alias("section"), F.inline(F.array(*fields)))
+        return self.scalars.unionByName(self.groups).withColumn("text", F.lit(None).cast("string")).unionByName(preview)
 
 
 def _stat(section: str, feature: str, key: str, value: Column) -> Column:
@@ -122,22 +126,26 @@ def profile_months(df: DataFrame, by: str = "file_month", cols: Sequence[str] =
                                                                      F.inline("_s"))
 
     parsed = parse_time_columns(df.filter(kept), ["tpep_pickup_datetime"])
-    grouped = parsed.select(by, pickup_hour().alias("hour"), pickup_dayofweek().alias("weekday"),
-                            F.col("RateCodeID").cast("bigint").alias("rate"),
-                            F.col("passenger_count").cast("bigint").alias("passengers"))
+    # Grouped by all four keys first, so that only this small table is copied for the grouping sets.
+    grouped = parsed.groupBy(by, pickup_hour().alias("hour"), pickup_dayofweek().alias("weekday"),
+                             F.col("RateCodeID").cast("bigint").alias("rate"),
+                             F.col("passenger_count").cast("bigint").alias("passengers")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fare_amount").alias("fares"))
     sets = grouped.groupingSets([[by, "hour"], [by, "weekday"], [by, "rate"], [by, "passengers"]],
                                 by, "hour", "weekday", "rate", "passengers").agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
-    section = (F.when(F.col("_g") == 7, "trips_per_hour").when(F.col("_g") == 11, "trips_per_weekday")
-               .when(F.col("_g") == 13, "value_count").otherwise("value_count"))
-    feature = (F.when(F.col("_g") == 7, "pickup_hour").when(F.col("_g") == 11, "pickup_dayofweek")
-               .when(F.col("_g") == 13, "RateCodeID").otherwise("passenger_count"))
-    key = F.coalesce(*[F.when(F.col("_g") == g, F.col(c).cast("string")) for g, c in
-                       ((7, "hour"), (11, "weekday"), (13, "rate"), (14, "passengers"))])
-    tall = sets.select(F.col(by).alias("file_month"), section.alias("section"), feature.alias("feature"),
-                       key.alias("key"), F.col("n").cast("double").alias("value"),
-                       F.coalesce(*[F.when(F.col("_g") == g, F.col(c)) for g, c in ((13, "rate"), (14, "passengers"))])
-                       .alias("_code"))
+        F.sum("n").cast("double").alias("n"), F.sum("fares").alias("fares"), F.grouping_id().alias("_g"))
+
+    def group(section: str, feature: str, key: str, value: Column, code: Column = F.lit(None)) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(feature).alias("feature"),
+                        F.col(key).cast("string").alias("key"), value.alias("value"), code.cast("bigint").alias("_code"))
+
+    n = F.col("n")
+    tall = sets.select(F.col(by).alias("file_month"), F.inline(
+        F.when(F.col("_g") == 7, F.array(group("trips_per_hour", "pickup_hour", "hour", n),
+                                         group("mean_fare_per_hour", "pickup_hour", "hour", F.col("fares") / n)))
+        .when(F.col("_g") == 11, F.array(group("trips_per_weekday", "pickup_dayofweek", "weekday", n)))
+        .when(F.col("_g") == 13, F.array(group("value_count", "RateCodeID", "rate", n, F.col("rate"))))
+        .otherwise(F.array(group("value_count", "passenger_count", "passengers", n, F.col("passengers"))))))
     w = Window.partitionBy("file_month", "feature").orderBy(F.desc("value"), F.asc_nulls_last("_code"))
     counts = tall.filter(F.col("section") == "value_count").withColumn("_r", F.row_number().over(w))
     groups = (tall.filter(F.col("section") != "value_count").drop("_code")
@@ -146,7 +154,8 @@ def profile_months(df: DataFrame, by: str = "file_month", cols: Sequence[str] =
     kept_rows = df.filter(kept)
     order = [by, "tpep_pickup_datetime"] + [c for c in df.columns if c not in (by, "tpep_pickup_datetime")]
     wp = Window.partitionBy(by).orderBy(*order[1:])
-    preview = kept_rows.withColumn("_r", F.row_number().over(wp)).filter(F.col("_r") <= preview_rows).drop("_r")
+    preview = (kept_rows.withColumn("place", F.row_number().over(wp)).filter(F.col("place") <= preview_rows)
+               .withColumnRenamed(by, "file_month"))
     complete = kept_rows.filter(F.col("total_amount").isNotNull() & F.col("fare_amount").isNotNull()
                                 & F.col("tip_amount").isNotNull())
     reconcile = (complete.withColumn("_r", F.row_number().over(wp)).filter(F.col("_r") <= preview_rows)

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType,
                                ByteType, StringType)
 
+from tripscope.functions.predicates import nan_to_null
+from tripscope.operators.lags import dense_positions
+
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
 
@@ -66,19 +69,25 @@ def impute_mean(baseline: DataFrame, data: DataFrame, cols: Sequence[str]) -> Da
     """Fill NULL and NaN in ``cols`` with each column's baseline mean, as double.
 
     Columns are cast to double first so integer columns are filled with the exact mean
-    rather than a truncated one.
+    rather than a truncated one. A column without any baseline value keeps its gaps, as NULL.
     """
-    cast = {c: F.col(c).cast("double") for c in cols}
-    model = Imputer(strategy="mean", inputCols=list(cols), outputCols=list(cols)).fit(baseline.withColumns(cast))
-    return model.transform(data.withColumns(cast))
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    means = baseline.agg(*[F.avg(value).alias(c) for c, value in values.items()]).first()
+    return data.withColumns({c: F.coalesce(value, F.lit(means[c]).cast("double")) for c, value in values.items()})
 
 
 def index_strings(baseline: DataFrame, data: DataFrame, col: str, output: str) -> DataFrame:
     """Index ``col`` by descending baseline frequency (ties by text); NULL and unseen values
-    share one extra index. Values compare exactly (case and spaces matter)."""
-    model = StringIndexer(inputCol=col, outputCol=output, handleInvalid="keep",
-                          stringOrderType="frequencyDesc").fit(baseline)
-    return model.transform(data)
+    share one extra index. Values compare exactly (case and spaces matter).
+
+    The dictionary of values stays a distributed table that is ranked in parallel and joined to the
+    rows, so columns with many millions of values can be indexed too.
+    """
+    counts = baseline.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_count"))
+    ranked = dense_positions(counts, [F.desc("_count"), F.col(col)], position="_rank").select(col, "_rank")
+    unseen = F.lit(ranked.count())
+    return (data.join(ranked, col, "left").withColumn(output, F.coalesce("_rank", unseen).cast("double"))
+            .select(*data.columns, output))
 
 
 def scale_by_std(baseline: DataFrame, data: DataFrame, cols: Sequence[str], suffix: str = "_scaled") -> DataFrame:

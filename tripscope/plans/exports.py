@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope import jobs
 from tripscope.operators.trip_history import TripHistory
+from tripscope.schemas import YELLOW_TRIPS
 from tripscope.session import work_dir
-from tripscope.sources.tables import legacy_trips, yellow_trips
+from tripscope.sources.tables import check_files, legacy_trips, table_path, yellow_trips
 
 
 def extract_monthly_sample(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
@@ -21,7 +22,11 @@ def export_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_monthly_trips(spark: SparkSession, folder: str, months=None) -> DataFrame:
-    """Zone trips written to a table partitioned by month; one summary row per month written."""
+    """Zone trips written to a table partitioned by month; one summary row per month written.
+
+    Fails before it writes anything if a delivered file has other columns or types than declared.
+    """
+    check_files(spark, table_path(folder, "yellow_trips"), YELLOW_TRIPS)
     return jobs.ingest_months(yellow_trips(spark, folder), work_dir(spark, "trips_table"), months)
 
 

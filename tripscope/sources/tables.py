@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,13 +31,30 @@ def check_schema(found: StructType, declared: StructType, what: str = "input") -
                              f"expected but absent {missing}, present but undeclared {extra}")
 
 
+def check_files(spark: SparkSession, path: str, declared: StructType, at_once: int = 16) -> None:
+    """Raise SchemaMismatch, naming the file, unless every Parquet file under ``path`` has the declared schema.
+
+    Reads footers only. Columns that stand in folder names, such as ``file_month=2024-01``, count as
+    columns of the files below.
+    """
+    files = [unquote(file) for file in spark.read.schema(declared).parquet(path).inputFiles()]
+
+    def check(file: str) -> None:
+        found = spark.read.option("basePath", path).parquet(file) if len(files) > 1 else spark.read.parquet(path)
+        check_schema(found.schema, declared, file)
+
+    with ThreadPool(at_once) as pool:
+        for _ in pool.imap(check, files):
+            pass
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None,
                  strict: bool = True) -> DataFrame:
     """Read Parquet with a declared schema.
 
-    With ``strict`` the file footer's schema is compared with the declared one first (this
-    reads metadata only, no rows) and any difference raises; without a schema the file's
-    own schema is used.
+    With ``strict`` the schema of one file's footer is compared with the declared one first (this
+    reads metadata only, no rows) and any difference raises; ``check_files`` compares all files.
+    Without a schema the file's own schema is used.
     """
     if schema is None:
         return spark.read.parquet(path)
