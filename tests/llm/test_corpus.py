@@ -215,12 +215,14 @@ def test_segmentations_follow_their_probabilities():
     assert all(abs(counts[ids] / draws - chances[ids]) < 0.03 for ids in counts)
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("query_rows", [2048, 2])
+def test_nearest_vectors_match_brute_force(spark, monkeypatch, query_rows):
+    monkeypatch.setattr(nearest, "QUERY_ROWS", query_rows)
     values = np.random.default_rng(0).normal(size=(3000, 8)).round(1)  # rounded, so that scores tie
     rows = [(i, value.tolist()) for i, value in enumerate(values)]
     odd = [(5000, None), (5020, []), (5040, [1.0, None] + [0.0] * 6), (5060, [float("nan")] * 8)]
     table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>").repartition(4)
-    found = nearest.nearest_vectors(table, F.col("vec_id") % 500 == 0, k=5).toPandas()
+    found = nearest.nearest_vectors(table, F.col("vec_id") % 500 == 0, k=5, task_blocks=2).toPandas()
     whole = np.floor(64 * values).astype(int)
     for query in range(0, 3000, 500):
         scores = whole @ whole[query]

@@ -1,16 +1,16 @@
 """Exact nearest vectors by inner product, for many queries at once.
 
 Vectors are packed into shards. Each shard is a KD-tree: median splits along the widest side, down to
-leaves of a few hundred vectors, every node with the tight box around its vectors. Queries come in
-blocks, and every block meets every shard. The search takes the most promising node first, skips nodes
-whose box cannot reach the k-th score found so far, and carries that score on to the next shard.
+leaves of a few hundred vectors, every node with the tight box around its vectors. A task first takes in
+some blocks of queries and then reads its shards as a stream, so no row ever holds a block with a shard.
+The search takes the most promising node first, skips nodes whose box cannot reach the k-th score found so
+far, and carries that score on to the next shard.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8192
 LEAF_ROWS = 256
 QUERY_ROWS = 2048
+#: Blocks of queries that a task holds in memory.
+TASK_BLOCKS = 16
 
 PACKED = "size int, ids binary, vectors binary"
 
@@ -114,22 +116,29 @@ def _pack(batches: Iterator[pa.RecordBatch], rows: int, tree: bool) -> Iterator[
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by block: the best of each query among the shards of this task."""
-    def pairs() -> Iterator[dict]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield {name: batch.column(i)[row].as_py() for i, name in enumerate(batch.schema.names)}
-
-    def matrix(data: bytes, size: int) -> np.ndarray:
-        return np.frombuffer(data, np.float64).reshape(-1, size)
-
-    for _, rows in groupby(pairs(), key=lambda row: row["block"]):
-        best = None
-        for row in rows:
-            best = best or Best(np.frombuffer(row["query_ids"], np.int64), matrix(row["queries"], row["size"]), k)
-            best.search(np.frombuffer(row["ids"], np.int64), matrix(row["vectors"], row["size"]))
-        yield pa.RecordBatch.from_arrays([pa.array(best.ids[best.query]), pa.array(best.found), pa.array(best.scores)],
-                                         names=["query_id", "vec_id", "score"])
+    """The best of each query among the shards of its task. Rows come sorted by task, queries before shards."""
+    def found(blocks: list[Best]) -> Iterator[pa.RecordBatch]:
+        for best in blocks:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(best.ids[best.query]), pa.array(best.found), pa.array(best.scores)],
+                names=["query_id", "vec_id", "score"])
+
+    task, blocks = None, []
+    for batch in batches:
+        for place in range(batch.num_rows):
+            row = {name: batch.column(i)[place].as_py() for i, name in enumerate(batch.schema.names)}
+            if row["task"] != task:
+                yield from found(blocks)
+                task, blocks = row["task"], []
+            ids = np.frombuffer(row["ids"], np.int64)
+            vectors = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), row["size"])
+            if row["asks"]:
+                blocks.append(Best(ids, vectors, k))
+                continue
+            for best in blocks:
+                if best.vectors.shape[1] == row["size"]:
+                    best.search(ids, vectors)
+    yield from found(blocks)
 
 
 def whole_numbers(vector: Column, scale: int = 64) -> Column:
@@ -139,7 +148,8 @@ def whole_numbers(vector: Column, scale: int = 64) -> Column:
                   F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")))
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
+                    task_blocks: int = TASK_BLOCKS) -> DataFrame:
     """The ``k`` rows with the highest integer inner product for every row that ``is_query`` marks.
 
     Components count as floor(64 * x), and scores are exact up to 2**53. Rows are compared with rows of
@@ -151,17 +161,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     sound = vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("vector"), is_query.alias("asks")).where(
         "vec_id IS NOT NULL AND vector IS NOT NULL").checkpoint()
     asked = sound.where("asks").dropDuplicates(["vec_id"]).select("vec_id", "vector")
-    blocks = asked.repartition(asked.count() // QUERY_ROWS + 1, F.xxhash64("vec_id")).mapInArrow(
+    n_blocks = asked.count() // QUERY_ROWS + 1
+    blocks = asked.repartition(n_blocks, F.xxhash64("vec_id")).mapInArrow(
         lambda batches: _pack(batches, QUERY_ROWS, tree=False), PACKED)
     shards = sound.select("vec_id", "vector").mapInArrow(
         lambda batches: _pack(batches, SHARD_ROWS, tree=True), PACKED)
 
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    blocks = blocks.select("size", F.xxhash64("ids").alias("block"), F.col("ids").alias("query_ids"),
-                           F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
-    shards = shards.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)).cast("int"))
-    found = (shards.join(blocks, ["task", "size"]).sortWithinPartitions("block")
-             .select("size", "block", "query_ids", "queries", "ids", "vectors")
+    # A task is one group of query blocks and one slice of the shards: every group meets every slice.
+    groups = -(-n_blocks // task_blocks)
+    slices = -(-2 * spark.sparkContext.defaultParallelism // groups)
+    blocks = blocks.select(
+        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
+        F.floor(F.spark_partition_id() / task_blocks).cast("int").alias("group"), F.lit(True).alias("asks"), "*")
+    shards = shards.select(
+        F.pmod(F.xxhash64("ids"), F.lit(slices)).cast("int").alias("slice"),
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(False).alias("asks"), "*")
+    task = (F.col("group") * slices + F.col("slice")).alias("task")
+    found = (blocks.union(shards).select(task, "asks", "size", "ids", "vectors")
+             .repartition(groups * slices, "task").sortWithinPartitions("task", F.desc("asks"))
              .mapInArrow(lambda batches: _search(batches, k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
