@@ -90,18 +90,18 @@ def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _without_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
-        for text, spans in rows_of(batch, "text", "spans"):
-            count = 0
+        for data, spans in rows_of(batch, "text", "spans"):
+            text, count = None if data is None else unpacked(data), 0
             if spans:
-                lines = text.encode().split(b"\n")
+                lines = text.split(b"\n")
                 for first, last in reversed(chunks([(s["first"], s["last"]) for s in spans], lines)):
                     del lines[first:last + 1]
                     count += last + 1 - first
-                text = b"\n".join(lines).decode()
+                text = b"\n".join(lines)
             texts.append(text)
             removed.append(count)
         rest = batch.drop_columns(["text", "spans"])
-        yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+        yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.binary()).cast(pa.string()), pa.array(removed, pa.int64())],
                                          names=[*rest.schema.names, "text", "removed_lines"])
 
 
@@ -130,9 +130,11 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
              .groupBy(key).agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
     rest = without_clashes(documents, "removed_lines", "text_key", "spans")
-    marked = rest.withColumn("text_key", F.xxhash64("text")).join(later, key, "left").drop("text_key")
     order = [c for c in rest.columns if c != "text"]
     types = ", ".join(f"`{c}` {t}" for c, t in rest.select(order).dtypes)
+    whole = rest.select(*order, F.xxhash64("text").alias("text_key"), F.col("text").cast("binary")).mapInArrow(
+        with_packed_data, f"{types}, text_key long, text binary")
+    marked = whole.join(later, key, "left")
     return (marked.select(*order, "text", "spans")
             .mapInArrow(_without_chunks, f"{types}, text string, removed_lines long")
             .select(*rest.columns, "removed_lines"))

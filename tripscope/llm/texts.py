@@ -34,9 +34,9 @@ def unpacked(data: bytes) -> bytes:
 
 
 def with_packed_data(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows with their last column, ``data``, packed."""
+    """The rows with their last column packed; NULL stays NULL."""
     for batch in batches:
-        data = pa.array([packed(data) for (data,) in rows_of(batch, "data")], pa.binary())
+        data = pa.array([None if data.as_py() is None else packed(data.as_py()) for data in batch.columns[-1]], pa.binary())
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], data], names=batch.schema.names)
 
 
