@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tripscope.llm import (lines, near_duplicates, nearest, packing, passages, quality, segmentation, token_counts,
                            toxicity, urls)
-from tripscope.llm.queries import URL_RULES, tokenizer_file
+from tripscope.llm.queries import URL_RULES, document_segmentations, tokenizer_file
 
 SYLLABLES = ["ba", "ce", "di", "fo", "gu", "la", "me", "ni", "po", "ru"]
 
@@ -204,6 +204,15 @@ def test_segmentations_differ_and_decode_to_the_text(documents):
     assert set(seen) == set(texts) and all(len(set(ids)) == len(ids) for ids in seen.values())
 
 
+def test_segmentation_query_returns_pieces_and_texts(spark, documents, tmp_path):
+    documents.dropDuplicates(["doc_id"]).write.parquet(f"{tmp_path}/documents.parquet")
+    texts, seen = {row.doc_id: row.text or "" for row in documents.collect()}, set()
+    for row in document_segmentations(spark, str(tmp_path)).collect():
+        assert row.decoded == texts[row.doc_id] and (len(row.ids), len(row.decoded)) == (row.n_pieces, row.n_chars)
+        seen.add(row.doc_id)
+    assert seen == set(texts)
+
+
 def test_segmentations_follow_their_probabilities():
     pieces = segmentation.lattice(tokenizer_file("piece_bpe_32k.model"))
     draws = 5000
