@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tripscope.operators import demand
 from tripscope.operators.forest import load_model, predict_with, save_model
+from tripscope.operators.lags import full_row_order, row_lags
 from tripscope.operators.model_choice import candidate_errors, fit_candidates
 from tripscope.operators.monitoring import error_slices
 from tripscope.operators.trip_history import TripHistory
@@ -37,6 +38,14 @@ def test_deliveries_merge_one_by_one_as_all_at_once(spark, tmp_path):
     assert sorted(row.file_month for row in steps.misdated().collect()) == ["2024-01", "2024-02"]
 
 
+def test_lags_carry_only_the_columns_that_are_kept(spark):
+    rows = spark.range(300).select((F.col("id") % 2).alias("month"), (F.col("id") * 7 % 11).alias("at"), "id",
+                                   F.col("id").cast("double").alias("total"), F.lit("x").alias("note"))
+    whole, slim = (row_lags(rows, "total", full_row_order(rows, "at"), by=["month"], keep=keep) for keep in (None, ["id"]))
+    assert set(slim.columns) == {"month", "id", "total", "lag_1", "lag_24"}
+    assert_same(whole.select(*slim.columns).toPandas(), slim.toPandas())
+
+
 def test_candidates_keep_their_errors_once_saved(spark, tmp_path):
     draw = np.random.default_rng(5)
     rows = [(f"2024-0{1 + i % 2}", *map(float, x), float(3 * x[0] + x[1])) for i, x in enumerate(draw.uniform(size=(400, 2)))]

@@ -32,7 +32,8 @@ def demand_features(df: DataFrame, by: Sequence[str] = ("file_month",), ts: str
     """The six demand-model inputs for every row: calendar features and ``lag_1`` and
     ``lag_24`` of ``value`` in pickup order (then every other column) within each group,
     filled with the group's mean. One definition for training and scoring."""
-    lagged = row_lags(df, value, full_row_order(df, ts), by=by, fill_value=fill_value)
+    lagged = row_lags(df, value, full_row_order(df, ts), by=by, fill_value=fill_value,
+                      keep=[ts, "PULocationID", *keep])
     return with_calendar(lagged).select(*keep, "hour", "day_of_week", "pickup_cluster", "is_peak_hour",
                                         "lag_1", "lag_24")
 

@@ -29,17 +29,19 @@ from pyspark.sql import functions as F
 from tripscope.functions.predicates import nan_to_null
 from tripscope.operators.joins import join_small
 
-BLOCK_ROWS = 1 << 20
+#: Small enough for a month of a few million rows to keep all cores busy.
+BLOCK_ROWS = 1 << 16
 _LOW_BITS = (1 << 33) - 1
 
 
 def dense_positions(df: DataFrame, order_by: Sequence[str | Column], by: Sequence[str] = (),
-                    num_partitions: int | None = None, position: str = "_pos") -> DataFrame:
+                    num_partitions: int | None = None, position: str = "_pos",
+                    keep: Sequence[str] | None = None) -> DataFrame:
     """Append a 0-based position of each row within its group in the given order.
 
     Ties beyond ``order_by`` are broken arbitrarily, which is exact when tied rows are
     interchangeable. The result is checkpointed (lineage cut) in the session's checkpoint
-    folder.
+    folder, with the columns in ``keep`` and ``by`` only unless ``keep`` is None.
     """
     spark = df.sparkSession
     from tripscope.session import checkpoint_root
@@ -47,13 +49,14 @@ def dense_positions(df: DataFrame, order_by: Sequence[str | Column], by: Sequenc
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in (*by, *order_by)]
+    kept = df.columns if keep is None else list(dict.fromkeys([*by, *keep]))
     numbered = (df.withColumn("_tie", F.monotonically_increasing_id())
                 .repartitionByRange(n, *keys, F.col("_tie"))
                 .sortWithinPartitions(*keys, F.col("_tie"))
                 .withColumn("_rid", F.monotonically_increasing_id())
                 .withColumns({"_part": F.shiftright(F.col("_rid"), 33),
                               "_idx": F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))})
-                .drop("_tie", "_rid")
+                .select(*kept, "_part", "_idx")
                 .checkpoint(eager=True))
     sizes = numbered.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_k"),
                                                F.min("_idx").alias("_first"))
@@ -113,10 +116,14 @@ def fill_lags(lagged: DataFrame, source: DataFrame, value: str, lag_cols: Sequen
 
 def row_lags(df: DataFrame, value: str, order_by: Sequence[str | Column], by: Sequence[str] = (),
              offsets: Sequence[int] = (1, 24), fill_value: float | None = None,
-             num_partitions: int | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+             num_partitions: int | None = None, block_rows: int = BLOCK_ROWS,
+             keep: Sequence[str] | None = None) -> DataFrame:
     """Append ``lag_k`` columns: ``value`` of the row k places earlier in the order, within
-    each group, filled with the group's mean where there is no such row or it is missing."""
-    positioned = dense_positions(df, order_by, by, num_partitions)
+    each group, filled with the group's mean where there is no such row or it is missing.
+
+    ``keep`` names the columns that are still needed beside ``by`` and ``value`` once rows are in order;
+    all, if None."""
+    positioned = dense_positions(df, order_by, by, num_partitions, keep=None if keep is None else [value, *keep])
     lagged = positional_lags(positioned, value, offsets, by, block_rows=block_rows)
     return fill_lags(lagged, df, value, [f"lag_{k}" for k in offsets], by, fill_value).drop("_pos")
 
