@@ -158,6 +158,14 @@ def test_passages_are_found_behind_partial_quotes(spark):
     assert all(texts[i + 10] == (words(40 + i, 400 + i) if i % 2 else rows[i + 5][1].split()) for i in range(22))
 
 
+def test_texts_that_no_other_document_shares_are_not_shipped(spark):
+    texts = spark.range(-2000, 2000).select(F.col("id").alias("doc_id"), F.lit(b"text").alias("data"))
+    wanted = texts.where("doc_id % 10 = 0").select("doc_id")
+    for bits, most in ((1 << 20, 420), (64, 4000)):
+        kept = {row.doc_id for row in passages._likely(texts, wanted, bits).collect()}
+        assert {i for i in range(-2000, 2000) if i % 10 == 0} <= kept and len(kept) <= most
+
+
 def test_repeated_line_blocks_stay_once(spark):
     block = [" ".join(words(8, 100 + i)) for i in range(30)]
     rows = [(i, "\n".join([*(" ".join(words(6, 1000 * i + j)) for j in range(5)), *block, "end"])) for i in range(1, 4)]
