@@ -158,6 +158,14 @@ def test_passages_are_found_behind_partial_quotes(spark):
     assert all(texts[i + 10] == (words(40 + i, 400 + i) if i % 2 else rows[i + 5][1].split()) for i in range(22))
 
 
+def test_edited_passages_are_found_behind_documents_with_parts_of_them(spark):
+    shared = words(90, 71)
+    parts = [shared, *[shared[i:i + 35] for i in (0, 15, 30, 45, 55)], edited(shared, 18)]
+    rows = [(i, " ".join([*words(70, 500 + i), *part, *words(70, 600 + i)])) for i, part in enumerate(parts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(row.doc_id, row.source_doc_id, row.start, row.end) for row in found] == [(6, 0, 70, 159)]
+
+
 def test_texts_that_no_other_document_shares_are_not_shipped(spark):
     texts = spark.range(-2000, 2000).select(F.col("id").alias("doc_id"), F.lit(b"text").alias("data"))
     wanted = texts.where("doc_id % 10 = 0").select("doc_id")
