@@ -166,6 +166,15 @@ def test_edited_passages_are_found_behind_documents_with_parts_of_them(spark):
     assert [(row.doc_id, row.source_doc_id, row.start, row.end) for row in found] == [(6, 0, 70, 159)]
 
 
+def test_documents_with_a_common_line_are_not_all_compared_with_one_another(spark):
+    rows = [(i, seed, place, i > 1) for i in range(300) for seed, place in
+            ((7, 0), (1000 + (i if i != 250 else 40), 12), (8, 24))]
+    shared = spark.createDataFrame(rows, passages.SHARED)
+    pairs = {tuple(row) for row in passages._hidden_pairs(shared, spark.createDataFrame([], passages.SPAN), 20).collect()}
+    assert {(i, i - 1) for i in range(2, 300)} | {(250, 40)} <= pairs and len(pairs) <= 2 * 300
+    assert all(source < doc_id for doc_id, source in pairs)
+
+
 def test_texts_that_no_other_document_shares_are_not_shipped(spark):
     texts = spark.range(-2000, 2000).select(F.col("id").alias("doc_id"), F.lit(b"text").alias("data"))
     wanted = texts.where("doc_id % 10 = 0").select("doc_id")
