@@ -90,6 +90,25 @@ def test_saved_plan_and_model_score_incomplete_trips(spark, tmp_path):
         fit_planned_regression(spark.createDataFrame([("m", 1.0, None, 2.0, 3.0)] * 3, TRIP))
 
 
+def test_planned_model_is_evaluated_in_one_pass(spark, tmp_path):
+    rows = trips("2024-01", 2, 7) + [("2024-02", None, 5.0, 1.0, 20.0)] * 2 + [(None, 1.0, 5.0, 1.0, 20.0), ("2024-03", 1.0, 5.0, 1.0, None)]
+    spark.createDataFrame(rows, TRIP).write.parquet(f"{tmp_path}/trips")
+    table = spark.read.parquet(f"{tmp_path}/trips")
+    report = evaluate_planned(fit_planned_regression(table.where("file_month = '2024-01'")), table)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    # Repeats count each time; a trip without a month and a month without a label have no line.
+    found = {row.file_month: row for row in report.collect()}
+    assert {month: (row.n_rows, row.n_filled) for month, row in found.items()} == {"2024-01": (80, 0), "2024-02": (2, 2)}
+    assert found["2024-02"].r2 is None and found["2024-02"].mae == pytest.approx(found["2024-02"].rmse)
+
+
+def test_planned_model_of_features_that_depend_on_each_other(spark):
+    rows = [(month, a, 2 * a, tip, 3 * a + tip + 1) for month, a, _, tip, _ in trips("2024-01", 2, 7)]
+    table = spark.createDataFrame(rows, TRIP)
+    scored = predict_planned(fit_planned_regression(table), table).toPandas()
+    assert scored.prediction.tolist() == pytest.approx(scored.total_amount.tolist(), abs=0.01)
+
+
 def test_planted_pickup_clusters_are_found(spark, tmp_path):
     draw = np.random.default_rng(3)
     planted = [(40.5 + i / 20, -74.2 + (i * 7 % 10) / 20) for i in range(10)]

train_on_feature_plan: read the trips five times instead of seven

Symptom: training and evaluating the planned model read the trip table seven times; the cost lies in preparing the same rows again for each reading.
Evidence: on 2.2 million trips (0.06 GB) it read 15.5 million rows and took 174 CPU seconds a GB. One full pass only counted the trips with filled gaps, another only computed a training summary that nothing uses.
Fix: count filled gaps in the aggregation that measures the error, and fit with GeneralizedLinearRegression, which has the same solver but computes its summary only on demand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 247 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.61 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 588 -> 396 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.66 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 251 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.61 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -24,17 +24,19 @@ def r_squared(error: Column, label: Column) -> Column:
 
 
 def regression_metrics(scored: DataFrame, label: str = "total_amount", prediction: str = "prediction",
-                       by: Sequence[str] = ()) -> DataFrame:
+                       by: Sequence[str] = (), also: Mapping[str, Column] | None = None) -> DataFrame:
     """RMSE, R squared and MAE of ``prediction`` against ``label``, per group, in one pass.
 
     With e = prediction - label: rmse = sqrt(mean e^2), mae = mean |e| and
     r2 = 1 - mean e^2 / population variance of the label, NULL when that variance is 0.
+    ``also`` names further aggregates of the scored rows, taken in the same pass.
     """
     e = F.col(prediction) - F.col(label)
     exprs = [F.count(F.lit(1)).alias("n_rows"),
              F.sqrt(F.avg(e * e)).alias("rmse"),
              r_squared(e, F.col(label)).alias("r2"),
-             F.avg(F.abs(e)).alias("mae")]
+             F.avg(F.abs(e)).alias("mae"),
+             *[value.alias(name) for name, value in (also or {}).items()]]
     return scored.groupBy(*by).agg(*exprs) if by else scored.agg(*exprs)
 
 

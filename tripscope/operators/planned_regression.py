@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,8 @@ def fit_planned_regression(baseline: DataFrame, features: Sequence[str] = LINEAR
     preparation = Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {copies} FROM __THIS__"), plan_pipeline(steps)]
                            ).fit(baseline)
     rows = preparation.transform(baseline.where(is_number(label))).select("_scaled", F.col(label).cast("double").alias(label))
-    model = LinearRegression(featuresCol="_scaled", labelCol=label, solver="normal").fit(rows)
+    # Same solver as LinearRegression, which would read all rows once more for a training summary.
+    model = GeneralizedLinearRegression(family="gaussian", link="identity", featuresCol="_scaled", labelCol=label).fit(rows)
     return PipelineModel([preparation, model])
 
 
@@ -49,7 +50,11 @@ def predict_planned(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def evaluate_planned(model: PipelineModel, df: DataFrame, by: str = "file_month", features: Sequence[str] = LINEAR_FEATURES,
                      label: str = LINEAR_LABEL) -> DataFrame:
-    """Per group of labelled rows: their number, how many had a gap filled, and the model's error."""
-    scored = predict_planned(model, df.where(is_number(label)).select(by, *features, label))
-    filled = scored.groupBy(by).agg(F.count_if(~complete_cases(features)).alias("n_filled"))
-    return regression_metrics(scored, label, by=[by]).join(filled, by).select(by, "n_rows", "n_filled", "rmse", "r2", "mae")
+    """Per group of labelled rows: their number, how many had a gap filled, and the model's error.
+
+    Rows whose ``by`` is NULL belong to no group.
+    """
+    labelled = df.where(is_number(label) & F.col(by).isNotNull()).select(by, *features, label)
+    filled = {"n_filled": F.count_if(~complete_cases(features))}
+    return (regression_metrics(predict_planned(model, labelled), label, by=[by], also=filled)
+            .select(by, "n_rows", "n_filled", "rmse", "r2", "mae"))
