@@ -95,7 +95,8 @@ def test_planned_model_is_evaluated_in_one_pass(spark, tmp_path):
     spark.createDataFrame(rows, TRIP).write.parquet(f"{tmp_path}/trips")
     table = spark.read.parquet(f"{tmp_path}/trips")
     report = evaluate_planned(fit_planned_regression(table.where("file_month = '2024-01'")), table)
-    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "UDF" not in plan
     # Repeats count each time; a trip without a month and a month without a label have no line.
     found = {row.file_month: row for row in report.collect()}
     assert {month: (row.n_rows, row.n_filled) for month, row in found.items()} == {"2024-01": (80, 0), "2024-02": (2, 2)}

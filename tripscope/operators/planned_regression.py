train_on_feature_plan: score trips with a formula instead of vectors

Symptom: most of the cost that grows with the trips is the evaluation, which scores every month.
Evidence: on 22 million trips (event log, 6 cores) the scoring stage took 33 of 93 CPU seconds, for three functions per trip that pack, scale and read vectors.
Fix: the saved pipeline ends in a SQL stage with the model's weights, scaling included, over the filled columns; the fit is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 247 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.61 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 588 -> 396 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.66 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 251 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.61 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -6,7 +6,7 @@ baseline means instead of dropping the row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -40,7 +40,22 @@ def fit_planned_regression(baseline: DataFrame, features: Sequence[str] = LINEAR
     rows = preparation.transform(baseline.where(is_number(label))).select("_scaled", F.col(label).cast("double").alias(label))
     # Same solver as LinearRegression, which would read all rows once more for a training summary.
     model = GeneralizedLinearRegression(family="gaussian", link="identity", featuresCol="_scaled", labelCol=label).fit(rows)
-    return PipelineModel([preparation, model])
+    scaled = [step.feature for step in steps if step.action == "scale"]
+    deviations = preparation.stages[-1].stages[-1].std
+    weights = {name: weight / std if std else 0.0 for name, weight, std in zip(scaled, model.coefficients, deviations)}
+    return PipelineModel([preparation, _formula(weights, model.intercept)])
+
+
+def _formula(weights: Mapping[str, float], intercept: float) -> SQLTransformer:
+    """The linear model as a stage that adds ``prediction``.
+
+    ``weights`` are per unit of the filled columns, the scaling included, so that scoring builds no vectors.
+    """
+    def number(value: float) -> str:
+        return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+    terms = [number(intercept), *[f"`{name}` * {number(weight)}" for name, weight in weights.items()]]
+    return SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS prediction FROM __THIS__")
 
 
 def predict_planned(model: PipelineModel, df: DataFrame) -> DataFrame:
