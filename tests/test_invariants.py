@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tripscope import jobs
@@ -19,6 +20,7 @@ from tripscope.plans import forest as forest_plans
 from tripscope.plans import model_log as log_plans
 from tripscope.plans import profiling, streams, cleaning as cleaning_plans, exports
 from tripscope.functions.requests import validate_requests
+from tripscope.operators.cleaning import clean_coordinate_trips
 from tripscope.sources.tables import legacy_trips, yellow_trips
 
 
@@ -259,6 +261,41 @@ def test_clean_and_profile_reports_and_skips_absent_months(spark, root):
     assert result.profile.count() > 0
 
 
+def test_clean_and_profile_reads_its_input_once(spark, root, tmp_out):
+    table = legacy_trips(spark, os.path.join(root, "sf0.001"))
+    rows = table.limit(50).collect()
+    rows += rows[:5] + [Row(**row.asDict() | {"fare_amount": None, "file_month": "2015-01"}) for row in rows[:3]]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), table.schema)
+    result = jobs.clean_and_profile(df, tmp_out)
+    assert read.value == len(rows)
+    audit = {row.file_month: (row.n_rows, row.n_kept) for row in result.audit.collect()}
+    assert sum(n for n, _ in audit.values()) == len(rows) and audit["2015-01"] == (3, 0)
+    # The month without a kept row has an export without rows.
+    assert os.path.isdir(os.path.join(result.export_path, "file_month=2015-01"))
+
+
+def test_grouped_profile_aggregates_kept_rows_once(spark, root):
+    kept = clean_coordinate_trips(legacy_trips(spark, os.path.join(root, "sf0.001"))).persist()
+    try:
+        groups = jobs.profile_months(kept, top_k=2).groups
+        assert groups._jdf.queryExecution().executedPlan().toString().count("InMemoryTableScan") == 1
+        found = groups.groupBy("section", "feature").agg(F.count("*").alias("n"), F.sum("value").alias("total")).collect()
+        n = {(row.section, row.feature): row.n for row in found}
+        total = {row.section: row.total for row in found if row.section != "value_count"}
+        months = kept.select("file_month").distinct().count()
+        # Only value counts are cut to the most frequent ones.
+        assert n["value_count", "passenger_count"] == 2 * months < n["trips_per_weekday", "pickup_dayofweek"]
+        assert total["trips_per_hour"] == total["trips_per_weekday"] == kept.count()
+    finally:
+        kept.unpersist()
+
+
 def test_forecast_has_three_rows_per_march_hour(spark, root):
     got = forest_plans.forecast_next_hour_clusters(spark, os.path.join(root, "sf0.001"))
     per_hour = got.groupBy("hour_start").count()

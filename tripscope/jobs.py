@@ -146,10 +146,10 @@ def profile_months(df: DataFrame, by: str = "file_month", cols: Sequence[str] =
         .when(F.col("_g") == 11, F.array(group("trips_per_weekday", "pickup_dayofweek", "weekday", n)))
         .when(F.col("_g") == 13, F.array(group("value_count", "RateCodeID", "rate", n, F.col("rate"))))
         .otherwise(F.array(group("value_count", "passenger_count", "passengers", n, F.col("passengers"))))))
-    w = Window.partitionBy("file_month", "feature").orderBy(F.desc("value"), F.asc_nulls_last("_code"))
-    counts = tall.filter(F.col("section") == "value_count").withColumn("_r", F.row_number().over(w))
-    groups = (tall.filter(F.col("section") != "value_count").drop("_code")
-              .unionByName(counts.filter(F.col("_r") <= top_k).drop("_r", "_code")))
+    # Only value counts compete for the top places: any other statistic is alone in its window.
+    alone = F.when(F.col("section") != "value_count", F.struct("section", "key"))
+    w = Window.partitionBy("file_month", "feature", alone).orderBy(F.desc("value"), F.asc_nulls_last("_code"))
+    groups = tall.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_k).drop("_r", "_code")
 
     kept_rows = df.filter(kept)
     order = [by, "tpep_pickup_datetime"] + [c for c in df.columns if c not in (by, "tpep_pickup_datetime")]
@@ -180,32 +180,31 @@ def clean_and_profile(df: DataFrame, out_dir: str, months: Sequence[str] | None
     """Load the chosen months, parse times, clean, audit, export each month's kept rows as
     CSV (replacing only that month's earlier export), profile, and compare the months.
 
-    A requested month with no rows is reported in the log and skipped. The parsed input is
-    kept in memory and on disk while it is exported and summarised; the summaries are then
-    checkpointed so they outlive that cache.
+    A requested month with no rows is reported in the log and skipped. The input is read once:
+    its parsed rows are kept in memory and on disk while they are summarised and exported; the
+    summaries are checkpointed so they outlive that cache.
     """
-    # One row per month present: bounded by the calendar, not by the data.
-    present = [r[0] for r in df.select("file_month").distinct().collect()]
-    wanted = sorted(present) if months is None else list(months)
-    skipped = [m for m in wanted if m not in present]
-    for m in skipped:
-        log.warning("month %s has no rows; skipped", m)
-    chosen = [m for m in wanted if m in present]
-    parsed = (parse_time_columns(df.filter(F.col("file_month").isin(*chosen)))
+    chosen = F.col("file_month").isNotNull() if months is None else F.col("file_month").isin(*months)
+    parsed = (parse_time_columns(df.filter(chosen))
               .withColumn("_kept", coordinate_trip_kept(CITY_BOX, CAPS))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        write_csv(parsed.filter("_kept").drop("_kept"), f"{out_dir}/csv", partition_by="file_month",
-                  replace="partitions")
         kept = F.col("_kept")
         exprs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(kept).alias("n_kept")]
         for i, c in enumerate(features):
             x = F.when(kept, F.col(c).cast("double"))
             exprs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
         wide = parsed.groupBy("file_month").agg(*exprs).checkpoint(eager=True)
+        # One row per month present: bounded by the calendar, not by the data.
+        n_kept = {row.file_month: row.n_kept for row in wide.select("file_month", "n_kept").collect()}
+        skipped = [m for m in months or () if m not in n_kept]
+        for m in skipped:
+            log.warning("month %s has no rows; skipped", m)
+        write_csv(parsed.filter("_kept").drop("_kept"), f"{out_dir}/csv", partition_by="file_month",
+                  replace="partitions")
         # A month that keeps no row has no partition above to replace its earlier export with.
-        for row in wide.filter("n_kept = 0").select("file_month").collect():
-            write_csv(parsed.filter("false").drop("_kept", "file_month"), f"{out_dir}/csv/file_month={row.file_month}")
+        for month in [m for m, n in n_kept.items() if n == 0]:
+            write_csv(parsed.filter("false").drop("_kept", "file_month"), f"{out_dir}/csv/file_month={month}")
         prof = profile_months(parsed.filter(kept).drop("_kept")).as_long_table().checkpoint(eager=True)
     finally:
         parsed.unpersist()
